@@ -1,8 +1,9 @@
 """Parse wall-clock text with per-plant strftime patterns, entirely inside Spark.
 
-Each plant names its own pattern (``%d/%m/%Y %H:%M``, ``%m/%d/%Y %I:%M %p`` ...). A pattern is
-compiled once per plant into a Java regular expression plus the capture-group number of
-every field; the per-row parse is then ``regexp_extract`` and ``try_make_timestamp_ntz``.
+Each plant names its own pattern (``%d/%m/%Y %H:%M``, ``%m/%d/%Y %I:%M %p`` ...). The
+pattern column is rewritten into a Java regular expression, and the capture-group number
+of every field is derived from the directives' positions, all with native expressions;
+the per-row parse is then ``regexp_extract`` and ``try_make_timestamp_ntz``.
 
 Matching follows Python's ``datetime.strptime``: unpadded fields are accepted, a blank in
 the pattern matches one or more white-space characters, AM/PM is case-insensitive, the
@@ -11,79 +12,22 @@ match is anchored at the start and must consume the whole text.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Field patterns of Python's strptime (CPython ``_strptime.TimeRE``) for the supported directives.
 DIRECTIVE_PATTERNS = {
-    "d": r"3[01]|[12]\d|0[1-9]|[1-9]| [1-9]",
-    "m": r"1[0-2]|0[1-9]|[1-9]",
-    "Y": r"\d\d\d\d",
-    "H": r"2[0-3]|[0-1]\d|\d",
-    "I": r"1[0-2]|0[1-9]|[1-9]",
-    "M": r"[0-5]\d|\d",
-    "S": r"6[0-1]|[0-5]\d|\d",
-    "p": r"am|pm",
+    "d": r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])",
+    "m": r"(1[0-2]|0[1-9]|[1-9])",
+    "Y": r"(\d\d\d\d)",
+    "H": r"(2[0-3]|[0-1]\d|\d)",
+    "I": r"(1[0-2]|0[1-9]|[1-9])",
+    "M": r"([0-5]\d|\d)",
+    "S": r"(6[0-1]|[0-5]\d|\d)",
+    "p": r"(am|pm)",
 }
-FIELDS = ("Y", "m", "d", "H", "I", "M", "S", "p")
-# Struct field holding each directive's group number (Spark field names ignore case).
-FIELD_NAMES = {"Y": "year", "m": "month", "d": "day", "H": "hour24", "I": "hour12", "M": "minute", "S": "second", "p": "ampm"}
-
-COMPILED_TYPE = T.StructType(
-    [T.StructField("regex", T.StringType())] + [T.StructField(FIELD_NAMES[f], T.IntegerType()) for f in FIELDS]
-)
-
-
-def compile_strftime(fmt: str | None) -> dict | None:
-    """Regex and group numbers for one strftime pattern; ``None`` if it uses an unsupported directive."""
-    if fmt is None:
-        return None
-    out = [r"(?i)^"]
-    groups = {f: 0 for f in FIELDS}
-    n = 0
-    i = 0
-    while i < len(fmt):
-        ch = fmt[i]
-        if ch == "%" and i + 1 < len(fmt):
-            d = fmt[i + 1]
-            i += 2
-            if d == "%":
-                out.append("%")
-                continue
-            if d not in DIRECTIVE_PATTERNS:
-                return None
-            n += 1
-            if groups[d] == 0:
-                groups[d] = n
-            out.append("(" + DIRECTIVE_PATTERNS[d] + ")")
-            continue
-        if ch.isspace():
-            while i < len(fmt) and fmt[i].isspace():
-                i += 1
-            out.append(r"\s+")
-            continue
-        out.append(re.escape(ch))
-        i += 1
-    res = {"regex": "".join(out)}
-    res.update({FIELD_NAMES[f]: groups[f] for f in FIELDS})
-    return res
-
-
-@F.pandas_udf(COMPILED_TYPE)
-def compiled_pattern(fmt: pd.Series) -> pd.DataFrame:
-    """Vectorised compile over a column of strftime patterns (one row per plant)."""
-    cache: dict = {}
-    rows = []
-    for f in fmt:
-        if f not in cache:
-            cache[f] = compile_strftime(f)
-        c = cache[f]
-        rows.append(c if c is not None else {"regex": None, **{FIELD_NAMES[k]: 0 for k in FIELDS}})
-    return pd.DataFrame(rows, columns=[fld.name for fld in COMPILED_TYPE.fields])
+DIRECTIVES = "".join(DIRECTIVE_PATTERNS)
+REGEX_SPECIALS = r"([\\.\[\]{}()*+?^$|])"
 
 
 def strip_blanks(text: Column) -> Column:
@@ -91,23 +35,51 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def pattern_regex(fmt: Column) -> Column:
+    """Anchored, case-insensitive Java regex for a strftime pattern; null if it uses other directives."""
+    r = F.regexp_replace(fmt, REGEX_SPECIALS, r"\\$1")
+    r = F.regexp_replace(r, r"\s+", r"\\s+")
+    for d, pat in DIRECTIVE_PATTERNS.items():
+        r = F.replace(r, F.lit("%" + d), F.lit(pat))
+    supported = ~fmt.rlike(f"%[^{DIRECTIVES}]") & ~fmt.rlike("%$")
+    return F.when(supported, F.concat(F.lit("(?i)^"), r))
+
+
+def group_index(fmt: Column, directive: str) -> Column:
+    """Capture-group number of ``%<directive>`` in ``fmt`` (0 if absent)."""
+    pos = F.locate("%" + directive, fmt)
+    before = F.substring(fmt, F.lit(1), pos - 1)
+    n_before = F.size(F.regexp_extract_all(before, F.lit(f"%[{DIRECTIVES}]"), F.lit(0)))
+    return F.when(pos > 0, n_before + 1).otherwise(F.lit(0))
+
+
+def compiled_pattern(fmt: Column) -> Column:
+    """Struct of the regex and the group number of every field, computed once per plant."""
+    return F.struct(
+        pattern_regex(fmt).alias("regex"), *[group_index(fmt, d).alias(f"at_{i}") for i, d in enumerate(DIRECTIVE_PATTERNS)]
+    )
+
+
 def parse_with_pattern(text: Column, compiled: Column) -> Column:
     """``timestamp_ntz`` parsed from trimmed ``text`` with a compiled pattern; null if it does not match."""
     t = strip_blanks(text)
     regex = compiled.getField("regex")
+    names = list(DIRECTIVE_PATTERNS)
+
+    def idx(directive: str) -> Column:
+        return compiled.getField(f"at_{names.index(directive)}")
 
-    def group(field: str) -> Column:
-        idx = compiled.getField(FIELD_NAMES[field])
-        return F.when(idx > 0, F.call_function("regexp_extract", t, regex, idx))
+    def group(directive: str) -> Column:
+        return F.when(idx(directive) > 0, F.call_function("regexp_extract", t, regex, idx(directive)))
 
-    def number(field: str, default: int) -> Column:
-        return F.coalesce(F.trim(group(field)).cast("int"), F.lit(default))
+    def number(directive: str, default: int) -> Column:
+        return F.coalesce(F.trim(group(directive)).cast("int"), F.lit(default))
 
     whole = F.call_function("regexp_extract", t, regex, F.lit(0))
     matched = regex.isNotNull() & (F.length(t) > 0) & (F.length(whole) == F.length(t))
     is_pm = F.lower(group("p")) == "pm"
     hour_12 = number("I", 0) % 12 + F.when(is_pm, 12).otherwise(0)
-    hour = F.when(compiled.getField(FIELD_NAMES["I"]) > 0, hour_12).otherwise(number("H", 0))
+    hour = F.when(idx("I") > 0, hour_12).otherwise(number("H", 0))
     second = number("S", 0)
     ts = F.try_make_timestamp_ntz(
         number("Y", 1900), number("m", 1), number("d", 1), hour, number("M", 0), second.cast("decimal(16,6)")

@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-# Readings logged before this date come from reset logger clocks (1970 or 2000 dates).
-STRAY_BEFORE = F.expr("TIMESTAMP_NTZ'2020-01-01 00:00:00'")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00 as ``timestamp_ntz``."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def stray_before() -> Column:
+    """Readings logged before 2020-01-01 come from reset logger clocks (1970 or 2000 dates)."""
+    return F.expr("TIMESTAMP_NTZ'2020-01-01 00:00:00'")
+
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -20,7 +28,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to the wall-clock value ``ts`` (read as UTC)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -30,7 +38,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 def from_epoch_micros(us: Column) -> Column:
     """The ``timestamp_ntz`` lying ``us`` microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", us, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", us, epoch_ntz())
 
 
 def instant_to_utc_ntz(ts_ltz: Column) -> Column:

@@ -32,9 +32,10 @@ def fill_gaps(
     columns: Sequence[str],
     chunk: Column | None = None,
     backward: bool = True,
+    forward: bool = True,
 ) -> DataFrame:
-    """Replace each null of ``columns`` with the latest earlier non-null value of its key,
-    or, when there is none and ``backward`` is set, the earliest later one.
+    """Replace each null of ``columns`` with the latest earlier non-null value of its key
+    (if ``forward``), or, failing that, the earliest later one (if ``backward``).
 
     Rows and their order are unchanged; a column null for a whole key stays null.
     """
@@ -70,7 +71,9 @@ def fill_gaps(
     d = d.join(summary, part, "left")
     out = {}
     for c in columns:
-        parts = [F.col(c), F.col(f"_f_{c}"), F.col(f"_cf_{c}")]
+        parts = [F.col(c)]
+        if forward:
+            parts += [F.col(f"_f_{c}"), F.col(f"_cf_{c}")]
         if backward:
             parts += [F.col(f"_b_{c}"), F.col(f"_cb_{c}")]
         out[c] = F.coalesce(*parts)

@@ -10,8 +10,6 @@ from pvsweep.operators import INPUT_KEY
 from pvsweep.operators.grid import step_grid
 from pvsweep.operators.scan import day_chunk, previous_row, running_max_before
 
-STEP_US = F.col("inv_step_min").cast("long") * timecol.MICROS_PER_MINUTE
-
 
 def with_inverter_step(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return readings.join(sites.select("site_id", "inv_step_min"), "site_id")
@@ -26,7 +24,7 @@ def snap_to_grid(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def drop_stray(readings: DataFrame) -> DataFrame:
     """Discard readings stamped before 2020-01-01: reset logger clocks."""
-    return readings.where(F.col("ts") >= timecol.STRAY_BEFORE)
+    return readings.where(F.col("ts") >= timecol.stray_before())
 
 
 def snapped_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -82,9 +80,9 @@ def timestamp_audit(readings: DataFrame, sites: DataFrame) -> DataFrame:
     r = with_inverter_step(readings, sites)
     totals = r.groupBy(*INPUT_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("ts") < timecol.STRAY_BEFORE).alias("n_stray"),
+        F.count_if(F.col("ts") < timecol.stray_before()).alias("n_stray"),
     )
-    good = r.where(F.col("ts") >= timecol.STRAY_BEFORE)
+    good = r.where(F.col("ts") >= timecol.stray_before())
     # Out of order in upload order: ts earlier than the maximum of the input's earlier rows.
     chunk = F.floor(F.col("row_seq") / F.lit(1 << 16)).cast("long")
     ooo = running_max_before(good, INPUT_KEY, "row_seq", "ts", chunk, "_max_before")
@@ -157,3 +155,41 @@ def infer_step(readings: DataFrame) -> DataFrame:
     regular = F.array_min(diffs) == F.array_max(diffs)
     step = F.when((n >= 3) & regular, (F.element_at(diffs, 1) / F.lit(1_000_000)).cast("long"))
     return merged.select(*INPUT_KEY, n.cast("int").alias("n_used"), step.alias("step_seconds"))
+
+
+def outage_episodes(snapped: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Every maximal run of consecutive missing grid steps per input, from its plant's span.
+
+    Runs are derived from the observed steps alone (gap to the previous observed step,
+    plus the leading and trailing gaps), so the full grid is never materialised.
+    """
+    spans = plant_spans(snapped)
+    keys = inputs.select(*INPUT_KEY)
+    obs = snapped.join(keys, INPUT_KEY, "left_semi").select(*INPUT_KEY, "ts").distinct()
+    step_us = F.col("inv_step_min").cast("long") * timecol.MICROS_PER_MINUTE
+    us = timecol.epoch_micros
+
+    inner = previous_row(obs, INPUT_KEY, "ts", ["ts"]).where(F.col("prev_ts").isNotNull())
+    inner = inner.join(spans.select("site_id", "inv_step_min"), "site_id").where(
+        us(F.col("ts")) - us(F.col("prev_ts")) > step_us
+    )
+    inner = inner.select(
+        *INPUT_KEY,
+        timecol.from_epoch_micros(us(F.col("prev_ts")) + step_us).alias("start_ts"),
+        timecol.from_epoch_micros(us(F.col("ts")) - step_us).alias("end_ts"),
+        "inv_step_min",
+    )
+    ends = obs.groupBy(*INPUT_KEY).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    edges = keys.join(spans, "site_id").join(ends, INPUT_KEY, "left")
+    whole = edges.where(F.col("first").isNull()).select(
+        *INPUT_KEY, F.col("start").alias("start_ts"), F.col("end").alias("end_ts"), "inv_step_min"
+    )
+    lead = edges.where(F.col("first") > F.col("start")).select(
+        *INPUT_KEY, F.col("start").alias("start_ts"), timecol.from_epoch_micros(us(F.col("first")) - step_us).alias("end_ts"), "inv_step_min"
+    )
+    trail = edges.where(F.col("last") < F.col("end")).select(
+        *INPUT_KEY, timecol.from_epoch_micros(us(F.col("last")) + step_us).alias("start_ts"), F.col("end").alias("end_ts"), "inv_step_min"
+    )
+    ep = inner.unionByName(whole).unionByName(lead).unionByName(trail)
+    n = ((us(F.col("end_ts")) - us(F.col("start_ts"))) / step_us + 1).cast("long")
+    return ep.select(*INPUT_KEY, "start_ts", "end_ts", n.alias("n_steps"))

@@ -47,13 +47,13 @@ def classify_rows(parsed: DataFrame) -> DataFrame:
     snapped = parsed.withColumn(
         "ts_snapped", F.when(F.col("ts").isNotNull(), timecol.snap(F.col("ts"), F.col("met_step_min")))
     )
-    valid = snapped.where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.STRAY_BEFORE))
+    valid = snapped.where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.stray_before()))
     first_per_time = valid.groupBy("site_id", "ts_snapped").agg(F.min("row_seq").alias("first_row"))
     d = snapped.join(first_per_time, ["site_id", "ts_snapped"], "left")
     any_bad = F.exists(F.col("cells"), lambda c: ~F.coalesce(strip_blanks(c).rlike(DECIMAL_CELL), F.lit(False)))
     reason = (
         F.when(F.col("ts").isNull(), F.lit("bad_time"))
-        .when(F.col("ts") < timecol.STRAY_BEFORE, F.lit("stray_time"))
+        .when(F.col("ts") < timecol.stray_before(), F.lit("stray_time"))
         .when(F.col("row_seq") > F.col("first_row"), F.lit("duplicate_time"))
         .when(F.coalesce(any_bad, F.lit(False)), F.lit("bad_cell"))
     )
@@ -68,7 +68,7 @@ def quarantine_bad_weather_rows(weather_log: DataFrame, sites: DataFrame) -> Dat
 
 def kept_weather_rows(weather_log: DataFrame, sites: DataFrame) -> DataFrame:
     """Per plant and snapped weather time the first-filed row, with its cells parsed to numbers."""
-    p = parse_timestamps(weather_log, sites).where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.STRAY_BEFORE))
+    p = parse_timestamps(weather_log, sites).where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.stray_before()))
     p = p.withColumn("ts", timecol.snap(F.col("ts"), F.col("met_step_min")))
     first = p.groupBy("site_id", "ts").agg(
         F.min_by(F.struct("row_seq", "cells"), "row_seq").alias("r"), F.first("met_step_min").alias("met_step_min")
