@@ -1,0 +1,27 @@
+"""Every job that plain SQL can state is compared with DuckDB over the sample fleets."""
+
+from __future__ import annotations
+
+import pytest
+
+from oracle import compare, duckdb_result
+from pvsweep.plans import jobs, sanitize
+from pvsweep.plans.reference_sql import REFERENCE_SQL
+
+JOBS = {name: getattr(jobs, name, None) or getattr(sanitize, name) for name in REFERENCE_SQL}
+SLOW = {"stream_repair_readings", "hourly_quality_stream", "upsert_repaired_readings"}
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_sql_on_small_fleet(spark, sf_small, name):
+    expected = duckdb_result(REFERENCE_SQL[name], sf_small)
+    problems = compare(JOBS[name](spark, sf_small), expected, rel=1e-7)
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    """Nulls, repeated rows and repeated keys."""
+    expected = duckdb_result(REFERENCE_SQL[name], odd_dir)
+    problems = compare(JOBS[name](spark, odd_dir), expected, rel=1e-7)
+    assert not problems, problems
