@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
-from pvsweep.operators import INPUT_KEY
+from pvsweep.operators import INPUT_KEY, first_by
 from pvsweep.operators.distribution import exact_quantiles
 from pvsweep.operators.grid import step_grid
 from pvsweep.operators.scan import day_chunk, fill_gaps, previous_row
@@ -34,9 +34,7 @@ def _gap_limit(points: DataFrame, c: str) -> DataFrame:
 def interpolate_to_grid(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """``i`` and ``v`` per input on the grid from its first timestamp every plant step to its last."""
     r = drop_stray(readings)
-    points = r.groupBy(*INPUT_KEY, "ts").agg(F.min_by(F.struct("i", "v"), "row_seq").alias("r")).select(
-        *INPUT_KEY, "ts", "r.i", "r.v"
-    )
+    points = first_by(r, INPUT_KEY + ["ts"], "row_seq", ["i", "v"]).select(*INPUT_KEY, "ts", "i", "v")
     spans = points.groupBy(*INPUT_KEY).agg(F.min("ts").alias("start"), F.max("ts").alias("end")).join(
         sites.select("site_id", "inv_step_min"), "site_id"
     )
@@ -44,36 +42,36 @@ def interpolate_to_grid(readings: DataFrame, sites: DataFrame) -> DataFrame:
         spans, INPUT_KEY, "start", "end", "inv_step_min", anchor_us=timecol.epoch_micros(F.col("start"))
     ).select(*INPUT_KEY, "ts")
 
-    def packed(c: str) -> F.Column:
-        return F.when(F.col(c).isNotNull(), F.struct(timecol.epoch_micros(F.col("ts")).alias("t"), F.col(c).alias("x")))
+    us = timecol.epoch_micros(F.col("ts"))
+
+    def point(c: str, part: str) -> F.Column:
+        return F.when(F.col(c).isNotNull(), us if part == "t" else F.col(c))
 
+    ends = [f"{side}_{part}_{c}" for side in ("prev", "next") for part in ("t", "x") for c in COLUMNS]
     pt_rows = points.select(
-        *INPUT_KEY, "ts", F.lit(0).alias("kind"), *[packed(c).alias(f"prev_{c}") for c in COLUMNS],
-        *[packed(c).alias(f"next_{c}") for c in COLUMNS],
+        *INPUT_KEY, "ts", F.lit(0).alias("kind"),
+        *[point(c, part).cast("long" if part == "t" else "double").alias(f"{side}_{part}_{c}") for side in ("prev", "next") for part in ("t", "x") for c in COLUMNS],
     )
-    empty = F.lit(None).cast("struct<t:bigint,x:double>")
     grid_rows = grid.select(
-        *INPUT_KEY, "ts", F.lit(1).alias("kind"), *[empty.alias(f"prev_{c}") for c in COLUMNS], *[empty.alias(f"next_{c}") for c in COLUMNS]
-    )
-    merged = pt_rows.unionByName(grid_rows).withColumn(
-        "_order", timecol.epoch_micros(F.col("ts")) * 2 + F.col("kind")
+        *INPUT_KEY, "ts", F.lit(1).alias("kind"),
+        *[F.lit(None).cast("long" if "_t_" in e else "double").alias(e) for e in ends],
     )
+    merged = pt_rows.unionByName(grid_rows).withColumn("_order", us * 2 + F.col("kind"))
     chunk = day_chunk(F.col("ts"))
-    merged = fill_gaps(merged, INPUT_KEY, "_order", [f"prev_{c}" for c in COLUMNS], chunk=chunk, backward=False)
-    merged = fill_gaps(merged, INPUT_KEY, "_order", [f"next_{c}" for c in COLUMNS], chunk=chunk, forward=False)
+    merged = fill_gaps(merged, INPUT_KEY, "_order", [e for e in ends if e.startswith("prev")], chunk=chunk, backward=False)
+    merged = fill_gaps(merged, INPUT_KEY, "_order", [e for e in ends if e.startswith("next")], chunk=chunk, forward=False)
     out = merged.where(F.col("kind") == 1)
     for c in COLUMNS:
         out = out.join(_gap_limit(points, c), INPUT_KEY, "left")
-    g = timecol.epoch_micros(F.col("ts"))
+    g = us
     values = {}
     for c in COLUMNS:
-        p, n = F.col(f"prev_{c}"), F.col(f"next_{c}")
-        pt, px, nt, nx = p.getField("t"), p.getField("x"), n.getField("t"), n.getField("x")
+        pt, px, nt, nx = (F.col(f"{side}_{part}_{c}") for side, part in (("prev", "t"), ("prev", "x"), ("next", "t"), ("next", "x")))
         span = nt - pt
         lerp = px + (nx - px) * (g - pt).cast("double") / span.cast("double")
         values[c] = (
             F.when(pt == g, px)
             .when(nt == g, nx)
-            .when(p.isNotNull() & n.isNotNull() & (span <= F.col(f"limit_{c}")), lerp)
+            .when(pt.isNotNull() & nt.isNotNull() & (span <= F.col(f"limit_{c}")), lerp)
         )
     return out.select(*INPUT_KEY, "ts", *[values[c].alias(c) for c in COLUMNS])

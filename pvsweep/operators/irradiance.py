@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvsweep.functions import solar, timecol
-from pvsweep.operators import INPUT_KEY
+from pvsweep.operators import INPUT_KEY, first_by
 
 NIGHT_THRESHOLD = 10.0
 KEY_TS = INPUT_KEY + ["ts"]
@@ -88,11 +88,21 @@ def drop_night(rows: DataFrame, daytime: DataFrame) -> DataFrame:
     return rows.join(daytime, ["site_id", "ts"], "left_semi")
 
 
-def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
-    """Erbs split of measured GHI at GHI plants; the plant's GHI is that of its first input."""
+def first_inputs(inputs: DataFrame) -> DataFrame:
+    """Per plant its input with the smallest (inverter, mppt)."""
+    k = inputs.groupBy("site_id").agg(F.min(F.struct("inverter", "mppt")).alias("k"))
+    return k.select("site_id", F.col("k.inverter").alias("inverter"), F.col("k.mppt").alias("mppt"))
+
+
+def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Erbs split of measured GHI at GHI plants; the plant's GHI is that of its first input.
+
+    Every input of a plant has a row at every weather time, so the plant's first input is
+    chosen once from the input table and the weather rows are filtered by a join to it.
+    """
     ghi_sites = sites.where(F.col("irradiance_type") == "GHI").select("site_id")
     w = filled_weather.join(ghi_sites, "site_id", "left_semi")
-    ghi = w.groupBy("site_id", "ts").agg(F.min_by("g", F.struct("inverter", "mppt")).alias("ghi"))
+    ghi = w.join(first_inputs(inputs), INPUT_KEY).select("site_id", "ts", F.col("g").alias("ghi"))
     s = with_sun(ghi, sites, zones)
     dni, dhi = solar.erbs(F.col("ghi"), F.col("zenith"), _e0(F.col("ts_utc")))
     return s.select("site_id", "ts", "ghi", dni.alias("dni"), dhi.alias("dhi"), "apparent_zenith", "azimuth")
@@ -100,7 +110,7 @@ def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, zones: DataFrame)
 
 def operational_irradiance(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
     """Plane-of-array ``g`` per input: transposed from GHI at GHI plants, passed through at POA plants."""
-    parts = decompose_ghi(filled_weather, sites, zones)
+    parts = decompose_ghi(filled_weather, sites, inputs, zones)
     kinds = sites.select("site_id", "irradiance_type")
     planes = inputs.select(*INPUT_KEY, "surface_tilt", "surface_azimuth")
     d = filled_weather.select(*KEY_TS, "g").join(kinds, "site_id").join(planes, INPUT_KEY, "left")
@@ -132,11 +142,10 @@ def parse_tmy_files(tmy_lines: DataFrame) -> DataFrame:
         F.substring(stamp, 1, 4).cast("int").alias("source_year"),
         F.trim(F.try_element_at(fields, F.lit(2))).alias("t2m_text"),
     )
-    first = d.groupBy("site_id", "month", "day", "hour").agg(
-        F.min_by(F.struct("source_year", "t2m_text"), "line_no").alias("r")
-    )
-    t2m = F.when(F.col("r.t2m_text").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.col("r.t2m_text").cast("double"))
-    return first.select("site_id", "month", "day", "hour", F.col("r.source_year").alias("source_year"), t2m.alias("t2m"))
+    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    d = d.withColumn("t2m", F.when(F.col("t2m_text").rlike(number), F.col("t2m_text").cast("double")))
+    first = first_by(d, ["site_id", "month", "day", "hour"], "line_no", ["source_year", "t2m"])
+    return first.select("site_id", "month", "day", "hour", "source_year", "t2m")
 
 
 def ambient_from_tmy(filled_weather: DataFrame, inputs: DataFrame, zones: DataFrame, tmy: DataFrame) -> DataFrame:
@@ -175,3 +184,44 @@ def module_temperature(
         solar.sapm_module_temperature(F.col("g"), F.col("t_amb"))
     )
     return d.select(*KEY_TS, t_mod.alias("t_mod"))
+
+
+def enrich_weather(
+    filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame, tmy: DataFrame
+) -> DataFrame:
+    """Plane irradiance ``g``, ambient ``t_amb`` and module ``t_mod`` per filled weather row, in one pass.
+
+    The same rules as :func:`operational_irradiance`, :func:`ambient_from_tmy` and
+    :func:`module_temperature`, evaluated side by side on each row: the row is joined once
+    to its plant's GHI split (per plant and time) and once to its TMY hour, instead of
+    joining three per-input tables back together.
+    """
+    parts = decompose_ghi(filled_weather, sites, inputs, zones)
+    kinds = sites.select("site_id", "irradiance_type")
+    meta = inputs.select(*INPUT_KEY, "surface_tilt", "surface_azimuth", "temperature_column", "modtemperature_column")
+    d = (
+        filled_weather.select(*KEY_TS, F.col("g").alias("g_in"), F.col("t_amb").alias("t_amb_in"), F.col("t_mod").alias("t_mod_in"))
+        .join(kinds, "site_id")
+        .join(meta, INPUT_KEY, "left")
+        .join(zones, "site_id", "left")
+        .join(parts, ["site_id", "ts"], "left")
+    )
+    utc = timecol.local_to_utc(F.col("ts"), F.col("zone"))
+    leap = (F.month(utc) == 2) & (F.dayofmonth(utc) == 29)
+    d = d.withColumns(
+        {
+            "month": F.month(utc),
+            "day": F.when(leap, F.lit(28)).otherwise(F.dayofmonth(utc)),
+            "hour": F.when(leap, F.lit(23)).otherwise(F.hour(utc)),
+        }
+    )
+    d = d.join(tmy.select("site_id", "month", "day", "hour", "t2m"), ["site_id", "month", "day", "hour"], "left")
+    poa = solar.isotropic_poa(
+        F.col("ghi"), F.col("dni"), F.col("dhi"), F.col("apparent_zenith"), F.col("azimuth"), F.col("surface_tilt"), F.col("surface_azimuth")
+    )
+    d = d.withColumn("g", F.when(F.col("irradiance_type") == "GHI", poa).otherwise(F.col("g_in")))
+    d = d.withColumn("t_amb", F.when(F.col("temperature_column").isNotNull(), F.col("t_amb_in")).otherwise(F.col("t2m")))
+    t_mod = F.when(F.col("modtemperature_column").isNotNull(), F.col("t_mod_in")).otherwise(
+        solar.sapm_module_temperature(F.col("g"), F.col("t_amb"))
+    )
+    return d.select(*KEY_TS, "g", "t_amb", t_mod.alias("t_mod"))

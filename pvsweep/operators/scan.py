@@ -97,9 +97,9 @@ def previous_row(
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     w = Window.partitionBy(*part).orderBy(F.col(order).asc())
     d = d.withColumn("_prev_local", F.lag(packed).over(w))
-    summary = d.groupBy(*part).agg(F.max_by(packed, F.col(order)).alias("_chunk_last"))
+    summary = d.groupBy(*part).agg(*[F.max_by(v, F.col(order)).alias(f"_last_{v}") for v in values])
     w_chunks = Window.partitionBy(*keys).orderBy(F.col(_CHUNK).asc())
-    summary = summary.select(*part, F.lag("_chunk_last").over(w_chunks).alias("_prev_chunk"))
+    summary = summary.select(*part, F.lag(F.struct(*[F.col(f"_last_{v}").alias(v) for v in values])).over(w_chunks).alias("_prev_chunk"))
     d = d.join(summary, part, "left")
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_chunk"))
     d = d.withColumns({f"{prefix}{v}": prev.getField(v) for v in values})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
-from pvsweep.operators import INPUT_KEY
+from pvsweep.operators import INPUT_KEY, first_by
 from pvsweep.operators.grid import step_grid
 from pvsweep.operators.scan import day_chunk, previous_row, running_max_before
 
@@ -38,11 +38,8 @@ def dedup_timestamps(snapped: DataFrame) -> DataFrame:
     A hash aggregate with ``min_by``: partial aggregation collapses repeats before the
     shuffle and the key includes the time, so no input lands whole in one task.
     """
-    first = F.min_by(F.struct("row_seq", "i", "v", "p"), "row_seq")
-    return (
-        snapped.groupBy(*INPUT_KEY, "ts")
-        .agg(first.alias("_first"))
-        .select(*INPUT_KEY, "ts", "_first.row_seq", "_first.i", "_first.v", "_first.p")
+    return first_by(snapped, INPUT_KEY + ["ts"], "row_seq", ["i", "v", "p"]).select(
+        *INPUT_KEY, "ts", "row_seq", "i", "v", "p"
     )
 
 
@@ -128,11 +125,9 @@ def drop_repeated_rows(readings: DataFrame) -> DataFrame:
     Both steps are grouped ``min_by`` aggregates, combined map-side, so a long run of
     identical night rows never gathers in one task.
     """
-    row = F.struct("row_seq", "ts", "i", "v", "p")
-    first_values = readings.groupBy(*INPUT_KEY, "i", "v", "p").agg(F.min_by(row, "row_seq").alias("r"))
-    survivors = first_values.select(*INPUT_KEY, "r.*")
-    first_time = survivors.groupBy(*INPUT_KEY, "ts").agg(F.min_by(F.struct("row_seq", "i", "v", "p"), "row_seq").alias("r"))
-    return first_time.select(*INPUT_KEY, "r.row_seq", "ts", "r.i", "r.v", "r.p")
+    survivors = first_by(readings, INPUT_KEY + ["i", "v", "p"], "row_seq", ["ts"])
+    first_time = first_by(survivors, INPUT_KEY + ["ts"], "row_seq", ["i", "v", "p"])
+    return first_time.select(*INPUT_KEY, "row_seq", "ts", "i", "v", "p")
 
 
 def infer_step(readings: DataFrame) -> DataFrame:

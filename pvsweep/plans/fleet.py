@@ -15,14 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators.config import input_keys, plant_logs_power, site_config
-from pvsweep.operators.irradiance import (
-    ambient_from_tmy,
-    daytime_times,
-    drop_night,
-    module_temperature,
-    operational_irradiance,
-    parse_tmy_files,
-)
+from pvsweep.operators.irradiance import daytime_times, drop_night, enrich_weather, parse_tmy_files
 from pvsweep.operators.masks import input_limits, mask_current_and_voltage, mask_irradiance
 from pvsweep.operators.repair import derive_power, repaired_without_power
 from pvsweep.operators.ridge import impute
@@ -124,7 +117,8 @@ class Fleet:
 
     @cached_property
     def weather_filled(self) -> DataFrame:
-        return fill_forward_backward(self.weather)
+        """Gap-filled weather per input (checkpointed: several stages read it)."""
+        return fill_forward_backward(self.weather).checkpoint()
 
     @cached_property
     def weather_masked(self) -> DataFrame:
@@ -134,23 +128,28 @@ class Fleet:
     def tmy(self) -> DataFrame:
         return parse_tmy_files(self.tables.tmy_lines)
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Plane irradiance, ambient and module temperature per filled weather row (checkpointed)."""
+        return enrich_weather(self.weather_filled, self.sites, self.inputs, self.zones, self.tmy).checkpoint()
+
     @cached_property
     def ambient(self) -> DataFrame:
-        return ambient_from_tmy(self.weather_filled, self.inputs, self.zones, self.tmy)
+        return self.enriched.select(*KEY_TS, "t_amb")
 
     @cached_property
     def operational(self) -> DataFrame:
-        return operational_irradiance(self.weather_filled, self.sites, self.inputs, self.zones)
+        return self.enriched.select(*KEY_TS, "g")
 
     @cached_property
     def module_temp(self) -> DataFrame:
-        return module_temperature(self.operational, self.weather_filled, self.ambient, self.inputs)
+        return self.enriched.select(*KEY_TS, "t_mod")
 
     # Imputation -----------------------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:
         """Masked daytime readings with plane irradiance and module temperature on the inverter grid."""
-        return align_weather(self.masked, self.operational, self.module_temp, self.sites).checkpoint()
+        return align_weather(self.masked, self.enriched, self.enriched, self.sites).checkpoint()
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -162,7 +161,10 @@ def align_weather(masked: DataFrame, operational: DataFrame, module_temp: DataFr
 
     A left join on input and time: readings are never dropped or repeated.
     """
-    w = operational.select(*KEY_TS, "g").join(module_temp.select(*KEY_TS, "t_mod"), KEY_TS, "left")
+    if operational is module_temp:
+        w = operational.select(*KEY_TS, "g", "t_mod")
+    else:
+        w = operational.select(*KEY_TS, "g").join(module_temp.select(*KEY_TS, "t_mod"), KEY_TS, "left")
     binned = resample_mean(w, sites, ["g", "t_mod"])
     filled = fill_forward_backward(binned, ["g", "t_mod"])
     return masked.select(*KEY_TS, "i", "v", "p").join(filled, KEY_TS, "left")

@@ -238,7 +238,7 @@ def clearsky_poa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decompose_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.decompose_ghi(f.weather_filled, f.sites, f.zones).select("site_id", "ts", "ghi", "dni", "dhi")
+    return irradiance.decompose_ghi(f.weather_filled, f.sites, f.inputs, f.zones).select("site_id", "ts", "ghi", "dni", "dhi")
 
 
 def operational_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +256,7 @@ def drop_night(spark: SparkSession, data_dir: str) -> DataFrame:
 # Imputation -----------------------------------------------------------------------------
 def align_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return _align(f.masked, f.operational, f.module_temp, f.sites)
+    return _align(f.masked, f.enriched, f.enriched, f.sites)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -644,6 +644,77 @@ WORST_INPUTS_TOP3_SQL = _daytime(WORST_INPUTS_TOP3_SQL)
 FLEET_DAILY_AVAILABILITY_SQL = _daytime(FLEET_DAILY_AVAILABILITY_SQL)
 OUTLIER_RATE_SQL = _daytime(OUTLIER_RATE_SQL)
 
+# Filled weather with the GHI split, plane irradiance, TMY ambient and module temperature.
+_ENRICHED = f"""{_FILLED},{_TZ_LOOKUP},
+kinds AS (SELECT site_id, upper(regexp_replace(irradiance_type, '^\\s+|\\s+$', '', 'g')) AS kind FROM plants),
+first_in AS (SELECT site_id, arg_min(ag_level_2, (ag_level_2, ag_level_1)) AS inverter,
+  arg_min(ag_level_1, (ag_level_2, ag_level_1)) AS mppt FROM array_inputs GROUP BY site_id),
+times AS (
+  SELECT f.site_id, f.ts, f.g AS ghi, {_to_utc('f.ts')} AS ts_utc, z.latitude, z.longitude, z.altitude
+  FROM filled f JOIN first_in USING (site_id, inverter, mppt) JOIN kinds k USING (site_id) JOIN zone z USING (site_id)
+  WHERE k.kind = 'GHI'
+),{_sun('times')},
+erbs0 AS (
+  SELECT *, least(greatest(ghi / (e0 * greatest(cos(radians(zenith)), 0.065)), 0), 1) AS kt FROM sun
+),
+erbs1 AS (
+  SELECT *, ghi * CASE WHEN kt <= 0.22 THEN 1 - 0.09 * kt
+    WHEN kt <= 0.8 THEN 0.9511 - 0.1604 * kt + 4.388 * kt * kt - 16.638 * pow(kt, 3) + 12.336 * pow(kt, 4)
+    ELSE 0.165 END AS dhi0 FROM erbs0
+),
+parts AS (
+  SELECT site_id, ts, ghi, apparent_zenith, azimuth,
+    CASE WHEN ghi IS NULL THEN NULL WHEN zenith > 87 OR ghi < 0 OR (ghi - dhi0) / cos(radians(zenith)) < 0 THEN 0
+      ELSE (ghi - dhi0) / cos(radians(zenith)) END AS dni,
+    CASE WHEN ghi IS NULL THEN NULL WHEN zenith > 87 OR ghi < 0 OR (ghi - dhi0) / cos(radians(zenith)) < 0 THEN ghi
+      ELSE dhi0 END AS dhi
+  FROM erbs1
+),
+tmy0 AS (
+  SELECT t.site_id, t.line_no, trim(split_part(t.line, ',', 1)) AS stamp, TRY_CAST(trim(split_part(t.line, ',', 2)) AS DOUBLE) AS t2m
+  FROM tmy_lines t JOIN (SELECT site_id, min(line_no) AS hn FROM tmy_lines WHERE starts_with(line, 'time(UTC)') GROUP BY site_id) h
+    USING (site_id)
+  WHERE t.line_no > h.hn AND regexp_full_match(trim(split_part(t.line, ',', 1)), '[0-9]{{8}}:[0-9]{{4}}')
+),
+tmy AS (
+  SELECT site_id, CAST(substr(stamp, 5, 2) AS INTEGER) AS mo, CAST(substr(stamp, 7, 2) AS INTEGER) AS dd,
+    CAST(substr(stamp, 10, 2) AS INTEGER) AS hh, t2m
+  FROM tmy0 QUALIFY row_number() OVER (PARTITION BY site_id, substr(stamp, 5, 7) ORDER BY line_no) = 1
+),
+e0 AS (
+  SELECT f.*, k.kind, ai.surface_tilt, ai.surface_azimuth, ai.temperature_column, ai.modtemperature_column,
+    {_to_utc('f.ts')} AS u
+  FROM filled f JOIN kinds k USING (site_id) JOIN zone z USING (site_id)
+  JOIN array_inputs ai ON ai.site_id = f.site_id AND ai.ag_level_2 = f.inverter AND ai.ag_level_1 = f.mppt
+),
+e1 AS (
+  SELECT e0.*,
+    CASE WHEN e0.kind = 'GHI' THEN {_poa('p.ghi', 'p.dni', 'p.dhi', 'p.apparent_zenith', 'p.azimuth', 'e0.surface_tilt', 'e0.surface_azimuth')}
+      ELSE e0.g END AS g_poa,
+    CASE WHEN e0.temperature_column IS NOT NULL THEN e0.t_amb ELSE tm.t2m END AS t_amb_x
+  FROM e0 LEFT JOIN parts p ON p.site_id = e0.site_id AND p.ts = e0.ts
+  LEFT JOIN tmy tm ON tm.site_id = e0.site_id AND tm.mo = month(e0.u)
+    AND tm.dd = CASE WHEN month(e0.u) = 2 AND day(e0.u) = 29 THEN 28 ELSE day(e0.u) END
+    AND tm.hh = CASE WHEN month(e0.u) = 2 AND day(e0.u) = 29 THEN 23 ELSE hour(e0.u) END
+),
+enriched AS (
+  SELECT site_id, inverter, mppt, ts, g_poa AS g, t_amb_x AS t_amb,
+    CASE WHEN modtemperature_column IS NOT NULL THEN t_mod ELSE g_poa * exp(-3.56) + t_amb_x END AS t_mod
+  FROM e1
+)"""
+
+DECOMPOSE_GHI_SQL = f"""WITH {_ENRICHED}
+SELECT site_id, ts, ghi, dni, dhi FROM parts"""
+
+OPERATIONAL_IRRADIANCE_SQL = f"""WITH {_ENRICHED}
+SELECT site_id, inverter, mppt, ts, g FROM enriched"""
+
+AMBIENT_FROM_TMY_SQL = f"""WITH {_ENRICHED}
+SELECT site_id, inverter, mppt, ts, t_amb FROM enriched"""
+
+MODULE_TEMPERATURE_SQL = f"""WITH {_ENRICHED}
+SELECT site_id, inverter, mppt, ts, t_mod FROM enriched"""
+
 # Query name -> SQL statement of its result.
 REFERENCE_SQL = {
     "site_config": SITE_CONFIG_SQL,
@@ -684,6 +755,10 @@ REFERENCE_SQL = {
     "weather_box_stats": WEATHER_BOX_STATS_SQL,
     "weather_density": WEATHER_DENSITY_SQL,
     "parse_tmy_files": PARSE_TMY_FILES_SQL,
+    "decompose_ghi": DECOMPOSE_GHI_SQL,
+    "operational_irradiance": OPERATIONAL_IRRADIANCE_SQL,
+    "ambient_from_tmy": AMBIENT_FROM_TMY_SQL,
+    "module_temperature": MODULE_TEMPERATURE_SQL,
     "solar_position": SOLAR_POSITION_SQL,
     "clearsky_horizontal": CLEARSKY_HORIZONTAL_SQL,
     "clearsky_poa": CLEARSKY_POA_SQL,

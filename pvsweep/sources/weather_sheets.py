@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
-from pvsweep.functions.strftime import compiled_pattern, parse_with_pattern, strip_blanks
+from pvsweep.functions.strftime import compiled_pattern, parse_timestamp_text, strip_blanks
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators.grid import step_grid
 
@@ -36,10 +36,9 @@ def site_patterns(sites: DataFrame) -> DataFrame:
 
 def parse_timestamps(weather_log: DataFrame, sites: DataFrame) -> DataFrame:
     """Data rows with ``ts`` parsed from ``ts_text`` by the plant's weather pattern (null if it does not match)."""
-    rows = weather_log.where(F.col("row_seq") >= FIRST_DATA_ROW)
-    return rows.join(site_patterns(sites), "site_id").select(
-        "site_id", "row_seq", "ts_text", "cells", "met_step_min", parse_with_pattern(F.col("ts_text"), F.col("pattern")).alias("ts")
-    )
+    rows = weather_log.where(F.col("row_seq") >= FIRST_DATA_ROW).join(site_patterns(sites), "site_id")
+    parsed = parse_timestamp_text(rows, "ts_text", "pattern", "ts")
+    return parsed.select("site_id", "row_seq", "ts_text", "cells", "met_step_min", "ts")
 
 
 def classify_rows(parsed: DataFrame) -> DataFrame:
@@ -70,10 +69,10 @@ def kept_weather_rows(weather_log: DataFrame, sites: DataFrame) -> DataFrame:
     """Per plant and snapped weather time the first-filed row, with its cells parsed to numbers."""
     p = parse_timestamps(weather_log, sites).where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.stray_before()))
     p = p.withColumn("ts", timecol.snap(F.col("ts"), F.col("met_step_min")))
-    first = p.groupBy("site_id", "ts").agg(
-        F.min_by(F.struct("row_seq", "cells"), "row_seq").alias("r"), F.first("met_step_min").alias("met_step_min")
-    )
-    return first.select("site_id", "ts", "met_step_min", F.transform("r.cells", parse_cell).alias("values"))
+    # The row carries an array, so the first-filed row is picked by a window rather than an aggregate.
+    w = Window.partitionBy("site_id", "ts").orderBy("row_seq")
+    first = p.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
+    return first.select("site_id", "ts", "met_step_min", F.transform("cells", parse_cell).alias("values"))
 
 
 def weather_spans(kept: DataFrame) -> DataFrame:

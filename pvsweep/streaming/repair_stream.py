@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
-from pvsweep.operators import INPUT_KEY
+from pvsweep.operators import INPUT_KEY, first_by
 from pvsweep.sources.tables import null_nan
 from pvsweep.streaming.arrivals import run_incremental
 
@@ -30,8 +30,7 @@ def first_filed(readings_with_step: DataFrame) -> DataFrame:
         null_nan("v"),
         null_nan("p"),
     )
-    best = r.groupBy(*INPUT_KEY, "ts").agg(F.min_by(F.struct("row_seq", "i", "v", "p"), "row_seq").alias("r"))
-    return best.select(*INPUT_KEY, "ts", "r.row_seq", "r.i", "r.v", "r.p")
+    return first_by(r, INPUT_KEY + ["ts"], "row_seq", ["i", "v", "p"]).select(*OUTPUT)
 
 
 def stream_repair(spark: SparkSession, stream: DataFrame, sites: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -43,5 +42,4 @@ def stream_repair(spark: SparkSession, stream: DataFrame, sites: DataFrame, out_
 def repaired_view(spark: SparkSession, out_path: str) -> DataFrame:
     """The maintained table: combine all batches' partial results."""
     parts = spark.read.parquet(out_path)
-    best = parts.groupBy(*INPUT_KEY, "ts").agg(F.min_by(F.struct("row_seq", "i", "v", "p"), "row_seq").alias("r"))
-    return best.select(*INPUT_KEY, "ts", "r.row_seq", "r.i", "r.v", "r.p")
+    return first_by(parts, INPUT_KEY + ["ts"], "row_seq", ["i", "v", "p"]).select(*OUTPUT)
