@@ -21,10 +21,8 @@ def with_sun(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``ts_utc``, ``zenith``, ``apparent_zenith``, ``azimuth``, ``altitude`` to ``(site_id, ts, ...)`` rows."""
     d = times.join(sites.select("site_id", "latitude", "longitude", "altitude"), "site_id").join(zones, "site_id")
     d = d.withColumn("ts_utc", timecol.local_to_utc(F.col("ts"), F.col("zone")))
-    sun = solar.sun_position(timecol.epoch_seconds(F.col("ts_utc")), F.col("latitude"), F.col("longitude"), F.col("altitude"))
-    return d.withColumns(
-        {"zenith": sun.zenith, "apparent_zenith": sun.apparent_zenith, "azimuth": sun.azimuth}
-    ).drop("latitude", "longitude", "zone")
+    d = solar.add_sun_position(d, timecol.epoch_seconds(F.col("ts_utc")), F.col("latitude"), F.col("longitude"), F.col("altitude"))
+    return d.drop("latitude", "longitude", "zone", "elevation")
 
 
 def solar_position(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,10 +38,9 @@ def _e0(ts_utc) -> F.Column:
 
 def with_clearsky(sun: DataFrame) -> DataFrame:
     """Add simplified-Solis ``cs_ghi``, ``cs_dni``, ``cs_dhi`` to rows from :func:`with_sun`."""
-    ghi, dni, dhi = solar.solis_clearsky(
-        F.col("apparent_zenith"), solar.pressure_from_altitude(F.col("altitude")), _e0(F.col("ts_utc"))
+    return solar.add_solis_clearsky(
+        sun, F.col("apparent_zenith"), solar.pressure_from_altitude(F.col("altitude")), _e0(F.col("ts_utc"))
     )
-    return sun.withColumns({"cs_ghi": ghi, "cs_dni": dni, "cs_dhi": dhi})
 
 
 def clearsky_horizontal(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
@@ -103,9 +100,8 @@ def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame
     ghi_sites = sites.where(F.col("irradiance_type") == "GHI").select("site_id")
     w = filled_weather.join(ghi_sites, "site_id", "left_semi")
     ghi = w.join(first_inputs(inputs), INPUT_KEY).select("site_id", "ts", F.col("g").alias("ghi"))
-    s = with_sun(ghi, sites, zones)
-    dni, dhi = solar.erbs(F.col("ghi"), F.col("zenith"), _e0(F.col("ts_utc")))
-    return s.select("site_id", "ts", "ghi", dni.alias("dni"), dhi.alias("dhi"), "apparent_zenith", "azimuth")
+    s = solar.add_erbs(with_sun(ghi, sites, zones), F.col("ghi"), F.col("zenith"), _e0(F.col("ts_utc")))
+    return s.select("site_id", "ts", "ghi", "dni", "dhi", "apparent_zenith", "azimuth")
 
 
 def operational_irradiance(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pvsweep.operators.zones import plant_zones
 from pvsweep.sources.sinks import read_by_site, write_by_site
 from pvsweep.sources.storage import table_path
 from pvsweep.sources.tables import FleetTables
-from pvsweep.sources.weather_sheets import ingest_weather_sheets, quarantine_bad_weather_rows
+from pvsweep.sources.weather_sheets import ingest_weather_sheets, parse_timestamps, quarantine_bad_weather_rows
 
 KEY_TS = INPUT_KEY + ["ts"]
 READING_COLUMNS = KEY_TS + ["i", "v", "p"]
@@ -98,8 +98,13 @@ class Fleet:
         return mask_current_and_voltage(self.day_rows, self.limits).checkpoint()
 
     # Weather side ---------------------------------------------------------------------
+    @cached_property
+    def weather_rows(self) -> DataFrame:
+        """Weather sheet data rows with their parsed local time (checkpointed: parsed once)."""
+        return parse_timestamps(self.tables.weather_log, self.sites).checkpoint()
+
     def weather_plan(self) -> DataFrame:
-        return ingest_weather_sheets(self.tables.weather_log, self.sites, self.inputs).select(*WEATHER_COLUMNS)
+        return ingest_weather_sheets(self.weather_rows, self.inputs).select(*WEATHER_COLUMNS)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -112,7 +117,7 @@ class Fleet:
     def quarantine(self) -> DataFrame:
         """Unusable weather rows with their reason, written to their own table."""
         path = self.path("weather_quarantine")
-        quarantine_bad_weather_rows(self.tables.weather_log, self.sites).write.mode("overwrite").parquet(path)
+        quarantine_bad_weather_rows(self.weather_rows).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property

@@ -47,7 +47,7 @@ def site_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
 # Time axis ------------------------------------------------------------------------------
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return weather_sheets.parse_timestamps(f.tables.weather_log, f.sites).select("site_id", "row_seq", "ts")
+    return f.weather_rows.select("site_id", "row_seq", "ts")
 
 
 def snap_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def quarantine_bad_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 def irradiance_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return weather_sheets.irradiance_sensors(f.tables.weather_log, f.sites, f.inputs)
+    return weather_sheets.irradiance_sensors(f.weather_rows, f.inputs)
 
 
 def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,15 +59,15 @@ def classify_rows(parsed: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason)
 
 
-def quarantine_bad_weather_rows(weather_log: DataFrame, sites: DataFrame) -> DataFrame:
-    """Data rows that cannot be used, with the first reason."""
-    c = classify_rows(parse_timestamps(weather_log, sites))
+def quarantine_bad_weather_rows(parsed: DataFrame) -> DataFrame:
+    """Data rows (from :func:`parse_timestamps`) that cannot be used, with the first reason."""
+    c = classify_rows(parsed)
     return c.where(F.col("reason").isNotNull()).select("site_id", "row_seq", "reason")
 
 
-def kept_weather_rows(weather_log: DataFrame, sites: DataFrame) -> DataFrame:
+def kept_weather_rows(parsed: DataFrame) -> DataFrame:
     """Per plant and snapped weather time the first-filed row, with its cells parsed to numbers."""
-    p = parse_timestamps(weather_log, sites).where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.stray_before()))
+    p = parsed.where(F.col("ts").isNotNull() & (F.col("ts") >= timecol.stray_before()))
     p = p.withColumn("ts", timecol.snap(F.col("ts"), F.col("met_step_min")))
     # The row carries an array, so the first-filed row is picked by a window rather than an aggregate.
     w = Window.partitionBy("site_id", "ts").orderBy("row_seq")
@@ -85,9 +85,12 @@ def _channel(values, idx):
     return F.when(idx.isNotNull() & (idx >= 1), F.try_element_at(values, idx.cast("int")))
 
 
-def ingest_weather_sheets(weather_log: DataFrame, sites: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Typed weather per input and weather grid step: g, t_amb, t_mod and wind, unfilled."""
-    kept = kept_weather_rows(weather_log, sites)
+def ingest_weather_sheets(parsed: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Typed weather per input and weather grid step: g, t_amb, t_mod and wind, unfilled.
+
+    ``parsed`` holds the sheet rows with their parsed times (:func:`parse_timestamps`).
+    """
+    kept = kept_weather_rows(parsed)
     mapping = inputs.select(
         *INPUT_KEY, "irradiance_column", "temperature_column", "modtemperature_column", "windspeed_column"
     )
@@ -103,7 +106,7 @@ def ingest_weather_sheets(weather_log: DataFrame, sites: DataFrame, inputs: Data
     )
 
 
-def irradiance_sensors(weather_log: DataFrame, sites: DataFrame, inputs: DataFrame) -> DataFrame:
+def irradiance_sensors(parsed: DataFrame, inputs: DataFrame) -> DataFrame:
     """Each plant's distinct irradiance channels once, numbered Irr1..IrrN by channel, with their readings."""
     channels = inputs.select("site_id", F.col("irradiance_column").cast("int").alias("channel")).where(
         F.col("channel").isNotNull()
@@ -111,7 +114,7 @@ def irradiance_sensors(weather_log: DataFrame, sites: DataFrame, inputs: DataFra
     channels = channels.withColumn(
         "sensor", F.concat(F.lit("Irr"), F.dense_rank().over(Window.partitionBy("site_id").orderBy("channel")).cast("string"))
     )
-    kept = kept_weather_rows(weather_log, sites)
+    kept = kept_weather_rows(parsed)
     grid = step_grid(weather_spans(kept), ["site_id"], "start", "end", "met_step_min", fan_out=channels, fan_keys=["site_id"])
     d = grid.join(kept.select("site_id", "ts", "values"), ["site_id", "ts"], "left")
     return d.select("site_id", "sensor", "channel", "ts", _channel(F.col("values"), F.col("channel")).alias("g"))
