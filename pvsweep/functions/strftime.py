@@ -42,7 +42,7 @@ def pattern_regex(fmt: Column) -> Column:
     for d, pat in DIRECTIVE_PATTERNS.items():
         r = F.replace(r, F.lit("%" + d), F.lit(pat))
     supported = ~fmt.rlike(f"%[^{DIRECTIVES}]") & ~fmt.rlike("%$")
-    return F.when(supported, F.concat(F.lit("(?i)^"), r))
+    return F.when(supported, F.concat(F.lit("(?i)^"), r, F.lit("$")))
 
 
 def group_index(fmt: Column, directive: str) -> Column:
