@@ -16,12 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvsweep.functions import timecol
+
 FILES_PER_TRIGGER = 4
 
 
 def stage_arrivals(readings: DataFrame, path: str) -> None:
     """Write readings as ``arrival_day=<UTC date>`` folders, sorted by ``received_at``."""
-    staged = readings.withColumn("arrival_day", F.to_date(F.col("received_at")))
+    staged = readings.withColumn("arrival_day", F.to_date(timecol.instant_to_utc_ntz(F.col("received_at"))))
     (
         staged.repartition("arrival_day")
         .sortWithinPartitions("received_at", "site_id", "row_seq")
