@@ -715,6 +715,48 @@ SELECT site_id, inverter, mppt, ts, t_amb FROM enriched"""
 MODULE_TEMPERATURE_SQL = f"""WITH {_ENRICHED}
 SELECT site_id, inverter, mppt, ts, t_mod FROM enriched"""
 
+
+
+def _interpolated(c: str) -> str:
+    """CTEs giving ``iv_{c}``: the interpolated value of column ``c`` at every grid time."""
+    return f"""
+p_{c} AS (SELECT site_id, inverter, mppt, epoch_us(ts) AS us, {c} AS x FROM pts WHERE {c} IS NOT NULL),
+lim_{c} AS (
+  SELECT site_id, inverter, mppt, 2 * median(gap) AS lim FROM (
+    SELECT *, us - lag(us) OVER (PARTITION BY site_id, inverter, mppt ORDER BY us) AS gap FROM p_{c}
+  ) WHERE gap IS NOT NULL GROUP BY ALL
+),
+prev_{c} AS (
+  SELECT g.site_id, g.inverter, g.mppt, g.gus, p.us AS pus, p.x AS px FROM grid g
+  ASOF LEFT JOIN p_{c} p ON g.site_id = p.site_id AND g.inverter = p.inverter AND g.mppt = p.mppt AND g.gus >= p.us
+),
+next_{c} AS (
+  SELECT g.site_id, g.inverter, g.mppt, g.gus, p.us AS nus, p.x AS nx FROM grid g
+  ASOF LEFT JOIN p_{c} p ON g.site_id = p.site_id AND g.inverter = p.inverter AND g.mppt = p.mppt AND g.gus <= p.us
+),
+iv_{c} AS (
+  SELECT a.site_id, a.inverter, a.mppt, a.gus,
+    CASE WHEN a.pus = a.gus THEN a.px WHEN b.nus = a.gus THEN b.nx
+      WHEN a.pus IS NOT NULL AND b.nus IS NOT NULL AND b.nus - a.pus <= l.lim
+      THEN a.px + (b.nx - a.px) * (a.gus - a.pus) / (b.nus - a.pus) END AS {c}
+  FROM prev_{c} a JOIN next_{c} b USING (site_id, inverter, mppt, gus)
+  LEFT JOIN lim_{c} l USING (site_id, inverter, mppt)
+)"""
+
+
+INTERPOLATE_TO_GRID_SQL = f"""WITH
+pts AS (
+  SELECT site_id, inverter, mppt, ts, {_nn('i')} AS i, {_nn('v')} AS v FROM inverter_readings WHERE ts >= {STRAY}
+  QUALIFY row_number() OVER (PARTITION BY site_id, inverter, mppt, ts ORDER BY row_seq) = 1
+),
+sp AS (SELECT site_id, inverter, mppt, epoch_us(min(ts)) AS a, epoch_us(max(ts)) AS b FROM pts GROUP BY ALL),
+grid AS (
+  SELECT sp.site_id, sp.inverter, sp.mppt, unnest(range(sp.a, sp.b + 1, CAST(pl.inv_freq AS BIGINT) * 60000000)) AS gus
+  FROM sp JOIN plants pl USING (site_id)
+),{_interpolated('i')},{_interpolated('v')}
+SELECT site_id, inverter, mppt, make_timestamp(gus) AS ts, iv_i.i, iv_v.v
+FROM iv_i JOIN iv_v USING (site_id, inverter, mppt, gus)"""
+
 # Query name -> SQL statement of its result.
 REFERENCE_SQL = {
     "site_config": SITE_CONFIG_SQL,
@@ -728,6 +770,7 @@ REFERENCE_SQL = {
     "timestamp_audit": TIMESTAMP_AUDIT_SQL,
     "drop_repeated_rows": DROP_REPEATED_ROWS_SQL,
     "infer_step": INFER_STEP_SQL,
+    "interpolate_to_grid": INTERPOLATE_TO_GRID_SQL,
     "local_to_utc": LOCAL_TO_UTC_SQL,
     "utc_to_local": UTC_TO_LOCAL_SQL,
     "shift_by_max_offset": SHIFT_BY_MAX_OFFSET_SQL,
