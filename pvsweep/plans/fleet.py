@@ -23,7 +23,7 @@ from pvsweep.operators.timeaxis import drop_stray, snapped_readings
 from pvsweep.operators.weather import fill_forward_backward, resample_mean
 from pvsweep.operators.zones import plant_zones
 from pvsweep.sources.sinks import read_by_site, write_by_site
-from pvsweep.sources.storage import table_path
+from pvsweep.sources.storage import shared_dir, table_path
 from pvsweep.sources.tables import FleetTables
 from pvsweep.sources.weather_sheets import ingest_weather_sheets, parse_timestamps, quarantine_bad_weather_rows
 
@@ -38,6 +38,7 @@ class Fleet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        shared_dir(spark)  # stages are checkpointed into the session's shared folder
         self.tables = FleetTables.read(spark, data_dir)
 
     def path(self, name: str) -> str:

@@ -1,8 +1,9 @@
 """Where written tables live: the cluster's shared checkpoint folder.
 
 Jobs persist intermediate and result tables under ``spark.checkpoint.dir`` so that
-lineage can be cut and results survive the loss of executors. When a session has no
-checkpoint folder (a local test session), one is created for it.
+lineage can be cut and results survive the loss of executors. Only a local-mode session
+without a checkpoint folder (a test session) gets a fresh local folder; on a cluster the
+setting is required.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ _LOCAL_DIRS: dict[int, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only if the session names none."""
+    """The session's checkpoint folder; a fresh local one only for a local session that names none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
     key = id(sc)
     if key not in _LOCAL_DIRS:
         existing = sc.getCheckpointDir()
