@@ -250,3 +250,21 @@ def test_density_ties_go_to_integer_centre(spark):
     w = rows_with(spark, ["g", "t_amb"], [(1, "I", "M", ts(0), 12.5, 0.5), (1, "I", "M", ts(1), 75.0, 1.0), (1, "I", "M", ts(2), 9.0, 1.0)])
     got = sorted((r["g_centre"], r["t_centre"], r["n"]) for r in distribution.weather_density(w).collect())
     assert got == [(0.0, 0.0, 1), (75.0, 1.0, 1)]
+
+
+def test_exact_quantiles_over_many_value_ranges(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    values = np.round(rng.normal(500, 200, 3000), 3)
+    counts = rng.integers(1, 5, 3000)
+    hist = spark.createDataFrame(
+        [(1, float(v), int(c)) for v, c in zip(values, counts)] + [(2, 7.0, 4)], "k long, value double, cnt long"
+    )
+    hist = hist.groupBy("k", "value").agg(F.sum("cnt").alias("cnt"))
+    got = {r["k"]: r for r in distribution.exact_quantiles(hist, ["k"], [0.25, 0.5, 0.75, 0.9]).collect()}
+    expanded = np.repeat(values, counts)
+    expected = np.quantile(expanded, [0.25, 0.5, 0.75, 0.9])
+    assert got[1]["n"] == len(expanded)
+    assert [got[1][f"q{j}"] for j in range(4)] == pytest.approx(list(expected), rel=1e-12)
+    assert [got[2][f"q{j}"] for j in range(4)] == [7.0] * 4
