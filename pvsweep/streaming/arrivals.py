@@ -22,10 +22,14 @@ FILES_PER_TRIGGER = 4
 
 
 def stage_arrivals(readings: DataFrame, path: str) -> None:
-    """Write readings as ``arrival_day=<UTC date>`` folders, sorted by ``received_at``."""
+    """Write readings as ``arrival_day=<UTC date>`` folders, each file sorted by ``received_at``.
+
+    Rows are rebalanced on the day, so adaptive execution splits a day too large for one task
+    over several files.
+    """
     staged = readings.withColumn("arrival_day", F.to_date(timecol.instant_to_utc_ntz(F.col("received_at"))))
     (
-        staged.repartition("arrival_day")
+        staged.hint("rebalance", "arrival_day")
         .sortWithinPartitions("received_at", "site_id", "row_seq")
         .write.mode("overwrite")
         .partitionBy("arrival_day")
