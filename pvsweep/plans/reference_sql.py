@@ -99,27 +99,27 @@ def _to_utc(ts: str) -> str:
     )
 
 
-def _sun(t: str) -> str:
+def _sun(t: str, p: str = "sun") -> str:
     """Sun position columns for relation ``t`` carrying ts_utc, latitude, longitude and altitude."""
     return f"""
-sun0 AS (SELECT *, (epoch_us(ts_utc) / 1e6) / 86400.0 - 10957.5 AS n FROM {t}),
-sun1 AS (
-  SELECT *, 357.528 + 0.9856003 * n AS mm, 23.439 - 4e-7 * n AS eps FROM sun0
+{p}0 AS (SELECT *, (epoch_us(ts_utc) / 1e6) / 86400.0 - 10957.5 AS n FROM {t}),
+{p}1 AS (
+  SELECT *, 357.528 + 0.9856003 * n AS mm, 23.439 - 4e-7 * n AS eps FROM {p}0
 ),
-sun2 AS (
-  SELECT *, 280.460 + 0.9856474 * n + 1.915 * sin(radians(mm)) + 0.020 * sin(radians(2 * mm)) AS lam FROM sun1
+{p}2 AS (
+  SELECT *, 280.460 + 0.9856474 * n + 1.915 * sin(radians(mm)) + 0.020 * sin(radians(2 * mm)) AS lam FROM {p}1
 ),
-sun3 AS (
+{p}3 AS (
   SELECT *, degrees(atan2(cos(radians(eps)) * sin(radians(lam)), cos(radians(lam)))) AS ra,
-    degrees(asin(sin(radians(eps)) * sin(radians(lam)))) AS dec FROM sun2
+    degrees(asin(sin(radians(eps)) * sin(radians(lam)))) AS dec FROM {p}2
 ),
-sun4 AS (SELECT *, 280.46061837 + 360.98564736629 * n + longitude - ra AS hh FROM sun3),
-sun5 AS (
+{p}4 AS (SELECT *, 280.46061837 + 360.98564736629 * n + longitude - ra AS hh FROM {p}3),
+{p}5 AS (
   SELECT *, degrees(asin(sin(radians(latitude)) * sin(radians(dec))
       + cos(radians(latitude)) * cos(radians(dec)) * cos(radians(hh)))) AS el,
-    100 * pow((44331.514 - altitude) / 11880.516, 1 / 0.1902632) AS press FROM sun4
+    100 * pow((44331.514 - altitude) / 11880.516, 1 / 0.1902632) AS press FROM {p}4
 ),
-sun AS (
+{p} AS (
   SELECT *, 90 - el AS zenith,
     90 - el - CASE WHEN el >= -0.83337
       THEN (press / 101000) * (283.0 / 285.0) * 1.02 / (60 * tan(radians(el + 10.3 / (el + 5.11)))) ELSE 0 END
@@ -130,7 +130,7 @@ sun AS (
       + 0.00128 * sin(radians(360.0 * (dayofyear(ts_utc) - 1) / 365))
       + 0.000719 * cos(2 * radians(360.0 * (dayofyear(ts_utc) - 1) / 365))
       + 0.000077 * sin(2 * radians(360.0 * (dayofyear(ts_utc) - 1) / 365))) AS e0
-  FROM sun5
+  FROM {p}5
 )"""
 
 
@@ -645,17 +645,17 @@ FLEET_DAILY_AVAILABILITY_SQL = _daytime(FLEET_DAILY_AVAILABILITY_SQL)
 OUTLIER_RATE_SQL = _daytime(OUTLIER_RATE_SQL)
 
 # Filled weather with the GHI split, plane irradiance, TMY ambient and module temperature.
-_ENRICHED = f"""{_FILLED},{_TZ_LOOKUP},
+_ENRICHED_STEPS = f"""
 kinds AS (SELECT site_id, upper(regexp_replace(irradiance_type, '^\\s+|\\s+$', '', 'g')) AS kind FROM plants),
 first_in AS (SELECT site_id, arg_min(ag_level_2, (ag_level_2, ag_level_1)) AS inverter,
   arg_min(ag_level_1, (ag_level_2, ag_level_1)) AS mppt FROM array_inputs GROUP BY site_id),
-times AS (
+wtimes AS (
   SELECT f.site_id, f.ts, f.g AS ghi, {_to_utc('f.ts')} AS ts_utc, z.latitude, z.longitude, z.altitude
   FROM filled f JOIN first_in USING (site_id, inverter, mppt) JOIN kinds k USING (site_id) JOIN zone z USING (site_id)
   WHERE k.kind = 'GHI'
-),{_sun('times')},
+),{_sun('wtimes', 'wsun')},
 erbs0 AS (
-  SELECT *, least(greatest(ghi / (e0 * greatest(cos(radians(zenith)), 0.065)), 0), 1) AS kt FROM sun
+  SELECT *, least(greatest(ghi / (e0 * greatest(cos(radians(zenith)), 0.065)), 0), 1) AS kt FROM wsun
 ),
 erbs1 AS (
   SELECT *, ghi * CASE WHEN kt <= 0.22 THEN 1 - 0.09 * kt
@@ -703,6 +703,8 @@ enriched AS (
   FROM e1
 )"""
 
+_ENRICHED = f"""{_FILLED},{_TZ_LOOKUP},{_ENRICHED_STEPS}"""
+
 DECOMPOSE_GHI_SQL = f"""WITH {_ENRICHED}
 SELECT site_id, ts, ghi, dni, dhi FROM parts"""
 
@@ -757,6 +759,46 @@ grid AS (
 SELECT site_id, inverter, mppt, make_timestamp(gus) AS ts, iv_i.i, iv_v.v
 FROM iv_i JOIN iv_v USING (site_id, inverter, mppt, gus)"""
 
+# Masked daytime readings with plane irradiance and module temperature averaged onto the
+# inverter step and gap-filled per input.
+_ALIGNED = f"""{_DAYTIME},{_FILLED},{_ENRICHED_STEPS},
+al0 AS (
+  SELECT e.site_id, e.inverter, e.mppt, e.g, e.t_mod, CAST(pl.inv_freq AS BIGINT) * 60000000 AS st,
+    CASE WHEN pl.inv_freq = pl.meteo_freq THEN epoch_us(e.ts)
+      ELSE epoch_us(CAST(e.ts AS DATE)) + ((epoch_us(e.ts) - epoch_us(CAST(e.ts AS DATE))) // (CAST(pl.inv_freq AS BIGINT) * 60000000))
+        * (CAST(pl.inv_freq AS BIGINT) * 60000000) END AS bus
+  FROM enriched e JOIN plants pl USING (site_id)
+),
+al_m AS (SELECT site_id, inverter, mppt, bus, avg(g) AS g, avg(t_mod) AS t_mod FROM al0 GROUP BY ALL),
+al_sp AS (SELECT site_id, inverter, mppt, min(bus) AS a, max(bus) AS z, any_value(st) AS st FROM al0 GROUP BY ALL),
+al_days AS (SELECT *, unnest(range(a // 86400000000, z // 86400000000 + 1)) AS dn FROM al_sp),
+al_gr AS (SELECT site_id, inverter, mppt, a, z, unnest(range(dn * 86400000000, (dn + 1) * 86400000000, st)) AS bus FROM al_days),
+al_rs AS (
+  SELECT gr.site_id, gr.inverter, gr.mppt, make_timestamp(gr.bus) AS ts, m.g, m.t_mod
+  FROM al_gr gr LEFT JOIN al_m m USING (site_id, inverter, mppt, bus) WHERE gr.bus BETWEEN gr.a AND gr.z
+),
+al_f AS (SELECT site_id, inverter, mppt, ts, {_ffill('g')}, {_ffill('t_mod')} FROM al_rs {_FILL_WINDOWS}),
+aligned AS (
+  SELECT m.site_id, m.inverter, m.mppt, m.ts, m.i, m.v, m.p, f.g, f.t_mod
+  FROM masked m LEFT JOIN al_f f USING (site_id, inverter, mppt, ts)
+)"""
+
+ALIGN_WEATHER_SQL = f"""WITH {_ALIGNED}
+SELECT site_id, inverter, mppt, ts, i, v, p, g, t_mod FROM aligned"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {_ALIGNED},
+st0 AS (SELECT *, epoch_us(ts) / 1e6 AS secs FROM aligned),
+mom AS (
+  SELECT site_id, inverter, mppt,
+    avg(g) AS mg, CASE WHEN min(g) = max(g) THEN 1 ELSE stddev_pop(g) END AS sg,
+    avg(t_mod) AS mt, CASE WHEN min(t_mod) = max(t_mod) THEN 1 ELSE stddev_pop(t_mod) END AS stm,
+    avg(secs) AS msec, CASE WHEN min(secs) = max(secs) THEN 1 ELSE stddev_pop(secs) END AS ssec
+  FROM st0 WHERE v IS NOT NULL AND g IS NOT NULL AND t_mod IS NOT NULL GROUP BY ALL
+)
+SELECT s.site_id, s.inverter, s.mppt, s.ts, (s.g - m.mg) / m.sg AS z_g, (s.t_mod - m.mt) / m.stm AS z_t_mod,
+  (s.secs - m.msec) / m.ssec AS z_secs
+FROM st0 s LEFT JOIN mom m USING (site_id, inverter, mppt)"""
+
 # Query name -> SQL statement of its result.
 REFERENCE_SQL = {
     "site_config": SITE_CONFIG_SQL,
@@ -802,6 +844,8 @@ REFERENCE_SQL = {
     "operational_irradiance": OPERATIONAL_IRRADIANCE_SQL,
     "ambient_from_tmy": AMBIENT_FROM_TMY_SQL,
     "module_temperature": MODULE_TEMPERATURE_SQL,
+    "align_weather": ALIGN_WEATHER_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
     "solar_position": SOLAR_POSITION_SQL,
     "clearsky_horizontal": CLEARSKY_HORIZONTAL_SQL,
     "clearsky_poa": CLEARSKY_POA_SQL,
