@@ -799,6 +799,76 @@ SELECT s.site_id, s.inverter, s.mppt, s.ts, (s.g - m.mg) / m.sg AS z_g, (s.t_mod
   (s.secs - m.msec) / m.ssec AS z_secs
 FROM st0 s LEFT JOIN mom m USING (site_id, inverter, mppt)"""
 
+
+def _det3(m: list[list[str]]) -> str:
+    return (
+        f"(({m[0][0]}) * (({m[1][1]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][1]}))"
+        f" - ({m[0][1]}) * (({m[1][0]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][0]}))"
+        f" + ({m[0][2]}) * (({m[1][0]}) * ({m[2][1]}) - ({m[1][1]}) * ({m[2][0]})))"
+    )
+
+
+_FEATS = ["g", "t_mod", "secs"]
+
+
+def _ridge_cells() -> tuple[list[list[str]], list[str]]:
+    """Entries of (R + I/n) and of the right-hand side c, on standardised features."""
+    mat = []
+    for i, fi in enumerate(_FEATS):
+        row = []
+        for j, fj in enumerate(_FEATS):
+            if i == j:
+                cell = f"CASE WHEN k_{fi} THEN 0 ELSE 1 END + 1.0 / n_train"
+            else:
+                lo, hi = sorted((i, j))
+                cell = f"CASE WHEN k_{fi} OR k_{fj} THEN 0 ELSE c_{_FEATS[lo]}_{_FEATS[hi]} / (sc_{fi} * sc_{fj}) END"
+            row.append(cell)
+        mat.append(row)
+    rhs = [f"CASE WHEN k_{f} THEN 0 ELSE cy_{f} / sc_{f} END" for f in _FEATS]
+    return mat, rhs
+
+
+def _ridge_weights() -> str:
+    mat, rhs = _ridge_cells()
+    det = _det3(mat)
+    out = []
+    for j, f in enumerate(_FEATS):
+        mj = [[rhs[r] if c == j else mat[r][c] for c in range(3)] for r in range(3)]
+        out.append(f"{_det3(mj)} / {det} AS w_{f}")
+    return ",\n    ".join(out)
+
+
+_VOLTAGE_MODEL = f"""{_ALIGNED},
+st0 AS (SELECT *, epoch_us(ts) / 1e6 AS secs FROM aligned),
+mom AS (
+  SELECT site_id, inverter, mppt, count(*) AS n_train, avg(v) AS my,
+    {", ".join(f"avg({f}) AS mu_{f}, min({f}) = max({f}) AS k_{f}, CASE WHEN min({f}) = max({f}) THEN 1 ELSE stddev_pop({f}) END AS sc_{f}, covar_pop({f}, v) AS cy_{f}" for f in _FEATS)},
+    covar_pop(g, t_mod) AS c_g_t_mod, covar_pop(g, secs) AS c_g_secs, covar_pop(t_mod, secs) AS c_t_mod_secs
+  FROM st0 WHERE v IS NOT NULL AND g IS NOT NULL AND t_mod IS NOT NULL GROUP BY ALL
+),
+wts AS (
+  SELECT *,
+    {_ridge_weights()}
+  FROM mom
+),
+model AS (
+  SELECT site_id, inverter, mppt, n_train, w_g / sc_g AS b_g, w_t_mod / sc_t_mod AS b_t_mod, w_secs / sc_secs AS b_secs,
+    my - (w_g / sc_g) * mu_g - (w_t_mod / sc_t_mod) * mu_t_mod - (w_secs / sc_secs) * mu_secs AS b0
+  FROM wts
+)"""
+
+FIT_RIDGE_SQL = f"""WITH {_VOLTAGE_MODEL}
+SELECT site_id, inverter, mppt, n_train, b0, b_g, b_t_mod, b_secs FROM model"""
+
+IMPUTE_VOLTAGE_SQL = f"""WITH {_VOLTAGE_MODEL},
+pred AS (
+  SELECT s.site_id, s.inverter, s.mppt, s.ts, s.v,
+    CASE WHEN s.g IS NOT NULL AND s.t_mod IS NOT NULL AND m.n_train IS NOT NULL
+      THEN m.b0 + m.b_g * s.g + m.b_t_mod * s.t_mod + m.b_secs * s.secs END AS v_hat
+  FROM st0 s LEFT JOIN model m USING (site_id, inverter, mppt)
+)
+SELECT site_id, inverter, mppt, ts, coalesce(v, v_hat) AS v_filled, v IS NULL AND v_hat IS NOT NULL AS imputed FROM pred"""
+
 # Query name -> SQL statement of its result.
 REFERENCE_SQL = {
     "site_config": SITE_CONFIG_SQL,
@@ -846,6 +916,8 @@ REFERENCE_SQL = {
     "module_temperature": MODULE_TEMPERATURE_SQL,
     "align_weather": ALIGN_WEATHER_SQL,
     "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "fit_ridge": FIT_RIDGE_SQL,
+    "impute_voltage": IMPUTE_VOLTAGE_SQL,
     "solar_position": SOLAR_POSITION_SQL,
     "clearsky_horizontal": CLEARSKY_HORIZONTAL_SQL,
     "clearsky_poa": CLEARSKY_POA_SQL,
