@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
 from pvsweep.operators import INPUT_KEY, first_by
-from pvsweep.operators.distribution import exact_quantiles
+from pvsweep.operators.distribution import quantiles_of_small_histogram
 from pvsweep.operators.grid import step_grid
 from pvsweep.operators.scan import day_chunk, fill_gaps, previous_row
 from pvsweep.operators.timeaxis import drop_stray
@@ -27,7 +27,8 @@ def _gap_limit(points: DataFrame, c: str) -> DataFrame:
     gaps = previous_row(pts, INPUT_KEY, "ts", ["ts"]).where(F.col("prev_ts").isNotNull())
     gaps = gaps.select(*INPUT_KEY, (timecol.epoch_micros(F.col("ts")) - timecol.epoch_micros(F.col("prev_ts"))).alias("value"))
     hist = gaps.groupBy(*INPUT_KEY, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    med = exact_quantiles(hist, INPUT_KEY, [0.5])
+    # Spacings are whole seconds, so each input's spacing histogram stays small.
+    med = quantiles_of_small_histogram(hist, INPUT_KEY, [0.5])
     return med.select(*INPUT_KEY, (F.col("q0") * 2).alias(f"limit_{c}"))
 
 

@@ -268,3 +268,12 @@ def test_exact_quantiles_over_many_value_ranges(spark):
     assert got[1]["n"] == len(expanded)
     assert [got[1][f"q{j}"] for j in range(4)] == pytest.approx(list(expected), rel=1e-12)
     assert [got[2][f"q{j}"] for j in range(4)] == [7.0] * 4
+
+
+def test_both_quantile_paths_agree(spark):
+    hist = spark.createDataFrame(
+        [(1, float(v), c) for v, c in [(1, 2), (3, 1), (4, 4), (10, 1), (11, 3)]] + [(2, 5.0, 1)], "k long, value double, cnt long"
+    )
+    a = {r["k"]: tuple(r) for r in distribution.exact_quantiles(hist, ["k"], [0.1, 0.5, 0.8]).collect()}
+    b = {r["k"]: tuple(r) for r in distribution.quantiles_of_small_histogram(hist, ["k"], [0.1, 0.5, 0.8]).collect()}
+    assert a == b
