@@ -870,7 +870,7 @@ pred AS (
 SELECT site_id, inverter, mppt, ts, coalesce(v, v_hat) AS v_filled, v IS NULL AND v_hat IS NOT NULL AS imputed FROM pred"""
 
 # Query name -> SQL statement of its result.
-REFERENCE_SQL = {
+PLAIN_SQL = {
     "site_config": SITE_CONFIG_SQL,
     "array_config": ARRAY_CONFIG_SQL,
     "channel_map": CHANNEL_MAP_SQL,

@@ -6,23 +6,23 @@ import pytest
 
 from oracle import compare, duckdb_result
 from pvsweep.plans import jobs, sanitize
-from pvsweep.plans.reference_sql import REFERENCE_SQL
+from pvsweep.plans.plain_sql import PLAIN_SQL
 
-JOBS = {name: getattr(jobs, name, None) or getattr(sanitize, name) for name in REFERENCE_SQL}
+JOBS = {name: getattr(jobs, name, None) or getattr(sanitize, name) for name in PLAIN_SQL}
 SLOW = {"stream_repair_readings", "hourly_quality_stream", "upsert_repaired_readings"}
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(PLAIN_SQL))
 def test_job_matches_sql_on_small_fleet(spark, sf_small, name):
-    expected = duckdb_result(REFERENCE_SQL[name], sf_small)
+    expected = duckdb_result(PLAIN_SQL[name], sf_small)
     problems = compare(JOBS[name](spark, sf_small), expected, rel=1e-7)
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW))
+@pytest.mark.parametrize("name", sorted(set(PLAIN_SQL) - SLOW))
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys."""
-    expected = duckdb_result(REFERENCE_SQL[name], odd_dir)
+    expected = duckdb_result(PLAIN_SQL[name], odd_dir)
     problems = compare(JOBS[name](spark, odd_dir), expected, rel=1e-7)
     assert not problems, problems
 
@@ -30,7 +30,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
 def test_approximate_quartiles_stay_within_rank_bound(spark, sf_small):
     import numpy as np
 
-    weather = duckdb_result(REFERENCE_SQL["ingest_weather_sheets"], sf_small)
+    weather = duckdb_result(PLAIN_SQL["ingest_weather_sheets"], sf_small)
     weather = weather[weather["g"].notna()]
     got = jobs.approx_weather_quartiles(spark, sf_small).toPandas()
     assert len(got) == weather.groupby(["site_id", "inverter", "mppt"]).ngroups
