@@ -1,10 +1,9 @@
 """The cleaning job's stages for one fleet, built once and shared by every report.
 
-Stages are lazy DataFrames memoised per :class:`Fleet`. The repaired readings and the
-weather table are written as site-partitioned tables in the shared folder and read back;
-the masked daytime readings and the model inputs are checkpointed there. This bounds the
-plan each later stage compiles and lets a lost executor recompute from storage instead of
-from the raw upload.
+Stages are memoised per :class:`Fleet`. Those that several steps read are written once as
+Parquet to a folder of this run and read back. This bounds the plan each later stage compiles,
+lets a lost executor read storage instead of recomputing from the raw upload, and keeps every
+result to the plants of the upload it was made from.
 """
 
 from __future__ import annotations
@@ -22,8 +21,7 @@ from pvsweep.operators.ridge import impute
 from pvsweep.operators.timeaxis import drop_stray, snapped_readings
 from pvsweep.operators.weather import fill_forward_backward, resample_mean
 from pvsweep.operators.zones import plant_zones
-from pvsweep.sources.sinks import read_by_site, write_by_site
-from pvsweep.sources.storage import shared_dir, table_path
+from pvsweep.sources.storage import stage
 from pvsweep.sources.tables import FleetTables
 from pvsweep.sources.weather_sheets import ingest_weather_sheets, parse_timestamps, quarantine_bad_weather_rows
 
@@ -38,12 +36,8 @@ class Fleet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        shared_dir(spark)  # stages are checkpointed into the session's shared folder
         self.tables = FleetTables.read(spark, data_dir)
 
-    def path(self, name: str) -> str:
-        return table_path(self.spark, name, self.data_dir)
-
     # Metadata -------------------------------------------------------------------------
     @cached_property
     def sites(self) -> DataFrame:
@@ -78,10 +72,8 @@ class Fleet:
 
     @cached_property
     def repaired(self) -> DataFrame:
-        """Repaired readings, written partitioned by site and read back."""
-        path = self.path("repaired_readings")
-        write_by_site(self.repaired_plan(), path)
-        return read_by_site(self.spark, path, READING_COLUMNS)
+        """Repaired readings, stored."""
+        return stage(self.repaired_plan(), "repaired_readings")
 
     @cached_property
     def daytime(self) -> DataFrame:
@@ -90,41 +82,37 @@ class Fleet:
 
     @cached_property
     def day_rows(self) -> DataFrame:
-        """Repaired readings at daytime."""
-        return drop_night(self.repaired, self.daytime)
+        """Repaired readings at daytime (stored: masks and reports read them)."""
+        return stage(drop_night(self.repaired, self.daytime), "daytime_readings")
 
     @cached_property
     def masked(self) -> DataFrame:
-        """Daytime readings after the current and voltage masks (checkpointed)."""
-        return mask_current_and_voltage(self.day_rows, self.limits).checkpoint()
+        """Daytime readings after the current and voltage masks (stored)."""
+        return stage(mask_current_and_voltage(self.day_rows, self.limits), "masked_readings")
 
     # Weather side ---------------------------------------------------------------------
     @cached_property
     def weather_rows(self) -> DataFrame:
-        """Weather sheet data rows with their parsed local time (checkpointed: parsed once)."""
-        return parse_timestamps(self.tables.weather_log, self.sites).checkpoint()
+        """Weather sheet data rows with their parsed local time (stored: parsed once)."""
+        return stage(parse_timestamps(self.tables.weather_log, self.sites), "weather_rows")
 
     def weather_plan(self) -> DataFrame:
         return ingest_weather_sheets(self.weather_rows, self.inputs).select(*WEATHER_COLUMNS)
 
     @cached_property
     def weather(self) -> DataFrame:
-        """Ingested weather per input (unfilled), written partitioned by site and read back."""
-        path = self.path("weather")
-        write_by_site(self.weather_plan(), path)
-        return read_by_site(self.spark, path, WEATHER_COLUMNS)
+        """Ingested weather per input (unfilled), stored."""
+        return stage(self.weather_plan(), "weather")
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """Unusable weather rows with their reason, written to their own table."""
-        path = self.path("weather_quarantine")
-        quarantine_bad_weather_rows(self.weather_rows).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return stage(quarantine_bad_weather_rows(self.weather_rows), "weather_quarantine")
 
     @cached_property
     def weather_filled(self) -> DataFrame:
-        """Gap-filled weather per input (checkpointed: several stages read it)."""
-        return fill_forward_backward(self.weather).checkpoint()
+        """Gap-filled weather per input (stored: several stages read it)."""
+        return stage(fill_forward_backward(self.weather), "weather_filled")
 
     @cached_property
     def weather_masked(self) -> DataFrame:
@@ -136,8 +124,8 @@ class Fleet:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Plane irradiance, ambient and module temperature per filled weather row (checkpointed)."""
-        return enrich_weather(self.weather_filled, self.sites, self.inputs, self.zones, self.tmy).checkpoint()
+        """Plane irradiance, ambient and module temperature per filled weather row (stored)."""
+        return stage(enrich_weather(self.weather_filled, self.sites, self.inputs, self.zones, self.tmy), "weather_enriched")
 
     @cached_property
     def ambient(self) -> DataFrame:
@@ -155,11 +143,12 @@ class Fleet:
     @cached_property
     def aligned(self) -> DataFrame:
         """Masked daytime readings with plane irradiance and module temperature on the inverter grid."""
-        return align_weather(self.masked, self.enriched, self.enriched, self.sites).checkpoint()
+        return stage(align_weather(self.masked, self.enriched, self.enriched, self.sites), "model_inputs")
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return impute(self.masked, self.aligned)
+        """Imputed daytime readings (stored: the report and the outputs read them)."""
+        return stage(impute(self.masked, self.aligned), "cleaned_readings")
 
 
 def align_weather(masked: DataFrame, operational: DataFrame, module_temp: DataFrame, sites: DataFrame) -> DataFrame:

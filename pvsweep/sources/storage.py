@@ -1,44 +1,51 @@
 """Where written tables live: the cluster's shared checkpoint folder.
 
-Jobs persist intermediate and result tables under ``spark.checkpoint.dir`` so that
-lineage can be cut and results survive the loss of executors. Only a local-mode session
-without a checkpoint folder (a test session) gets a fresh local folder; on a cluster the
-setting is required.
+Jobs persist intermediate tables under ``spark.checkpoint.dir`` so that lineage can be cut and
+results survive the loss of executors. Every stored stage gets a folder of its own, so two jobs
+never overwrite each other's files and a result holds only the rows of the run that made it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
-
-_LOCAL_DIRS: dict[int, str] = {}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one only for a local session that names none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
-    key = id(sc)
-    if key not in _LOCAL_DIRS:
-        existing = sc.getCheckpointDir()
-        if existing:
-            _LOCAL_DIRS[key] = os.path.dirname(existing.rstrip("/"))
-        else:
-            _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="pvsweep-")
-            sc.setCheckpointDir(_LOCAL_DIRS[key])
-    return _LOCAL_DIRS[key]
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pvsweep-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A location that no other call returns, for a table written once."""
+    return f"{shared_dir(spark)}/pvsweep/run-{uuid.uuid4().hex}/{name}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new location and return the stored table.
+
+    Later steps read only the columns they need, and a lost executor reads the stored files
+    again instead of recomputing what led to them.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Location of result table ``name`` for the fleet read from ``data_dir``."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Lasting location of table ``name`` for the fleet read from ``data_dir``: the same in every run."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/pvsweep/{digest}/{name}"
