@@ -60,11 +60,12 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
 def _round_pairs(items: pd.DataFrame) -> pd.DataFrame:
     """Round one leaf: all but at most one ``rest`` end as 0, their copies counted.
 
-    Large documents come first, so what stays open is mostly a small one.
+    In a leaf that is all of its source the last document is closed as well.
     """
-    items = items.sort_values(["size", "doc_id", "u"], ascending=False, kind="stable").reset_index(drop=True)
+    items = items.sort_values(["doc_id", "size", "u"], kind="stable").reset_index(drop=True)
     rest, size, luck = items["rest"].to_list(), items["size"].to_list(), items["u"].to_list()
-    copies = items["copies"].to_list()
+    whole = items["copies"].to_list()
+    copies = list(whole)
     open_ = None
     for i in range(len(rest)):
         if open_ is None:
@@ -86,13 +87,32 @@ def _round_pairs(items: pd.DataFrame) -> pd.DataFrame:
             rest[k] = 0.0
         left = [k for k in (open_, i) if k not in finished]
         open_ = left[0] if left else None
+    if open_ is not None and items["alone"].iloc[0]:
+        _close(open_, rest, size, whole, copies)
     items["rest"], items["copies"] = rest, copies
     return items[["doc_id", "source", "size", "rest", "copies"]]
 
 
+def _close(last: int, rest: list, size: list, whole: list, copies: list) -> None:
+    """Round the last document to the nearer side, then let smaller ones make up for its words.
+
+    Largest first, a document gains or gives up its extra copy if that brings the sum nearer to
+    the target. In a source of few documents one long text would otherwise miss it visibly.
+    """
+    up = int(rest[last] >= 0.5)
+    over = (up - rest[last]) * size[last]
+    copies[last] += up
+    rest[last] = 0.0
+    for k in sorted(range(len(size)), key=lambda k: (-size[k], k)):
+        extra = copies[k] > whole[k]
+        if k != last and extra == (over > 0) and size[k] < 2 * abs(over):
+            copies[k] += -1 if extra else 1
+            over += -size[k] if extra else size[k]
+
+
 def _round_leaves(items: DataFrame, leaves: Column, level: int) -> DataFrame:
     leaf = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.greatest(F.lit(1), leaves).cast("long"))
-    keyed = items.withColumn("leaf", leaf).withColumn("u", uniform(F.col("doc_id"), F.lit(level), F.lit("luck")))
+    keyed = items.withColumn("leaf", leaf).withColumn("alone", F.lit(level == 0) & (leaves <= 1)).withColumn("u", uniform(F.col("doc_id"), F.lit(level), F.lit("luck")))
     return keyed.groupBy("source", "leaf").applyInPandas(_round_pairs, ITEM)
 
 
