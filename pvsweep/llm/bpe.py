@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,11 @@ HASH_SEED = 42
 OPEN, CLOSE = "Ā", "ā"  # around the parts of a long word; no byte is written like these
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _spread(entries: dict[str, object], kind: str) -> Column:
     """``entries`` as a literal array of small maps; :func:`_find` knows where each key lies."""
     size = 1 << max(1, len(entries).bit_length())
@@ -48,108 +53,120 @@ def _spread(entries: dict[str, object], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), f"array<map<string,{kind}>>")
 
 
-def _find(maps: Column, size: int, key: Column) -> Column:
-    return F.get(maps, F.xxhash64(key).bitwiseAND(size - 1).cast("int"))[key]
-
-
-@dataclass
-class Vocabulary:
-    """Byte strings of a vocabulary by rank, which is also their id."""
-
-    tokens: list[str]
-
-    @classmethod
-    def read(cls, folder: str, name: str = RANKS_FILE) -> "Vocabulary":
-        """Read a rank file: a line per token with its bytes in base64 and its rank."""
-        with open(os.path.join(folder, name), "rb") as lines:
-            ranks = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in map(bytes.split, lines)}
-        return cls([ranks[i] for i in range(len(ranks))])
-
-    def __post_init__(self):
-        self._ranks = _spread({t: i for i, t in enumerate(self.tokens)}, "int")
-        self._size = 1 << max(1, len(self.tokens).bit_length())
-        self._tokens = F.from_json(F.lit(json.dumps(self.tokens, ensure_ascii=False)), "array<string>")
-        self._hex = F.split(F.lit(" ".join(i.to_bytes(4, "little").hex() for i in range(len(self.tokens)))), " ")
-
-    def rank(self, token: Column) -> Column:
-        return _find(self._ranks, self._size, token)
-
-    def encode(self, word: Column) -> Column:
-        """Ids of one word as an array."""
-
-        def merge(state: Column) -> Column:
-            parts = state["parts"]
-            ranks = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: self.rank(F.concat(a, b)))
-
-            def apply(r: Column) -> Column:
-                at = F.array_position(r, F.array_min(r)).cast("int")
-                a, b = F.get(parts, at - 1), F.get(parts, at)
-                one = F.concat(F.slice(parts, 1, at - 1), F.array(F.concat(a, b)), F.slice(parts, at + 2, F.size(parts)))
-                marked = F.concat(F.lit(OPEN), F.array_join(parts, CLOSE + OPEN), F.lit(CLOSE))
-                pair = F.concat(F.lit(OPEN), a, F.lit(CLOSE + OPEN), b, F.lit(CLOSE))
-                merged = F.replace(marked, pair, F.concat(F.lit(OPEN), a, b, F.lit(CLOSE)))
-                every = F.split(F.substring(merged, F.lit(2), F.length(merged) - 2), CLOSE + OPEN)
-                found = F.array_min(r).isNotNull()
-                return F.struct(
-                    F.when(~found, parts).when(F.size(parts) > LONG_WORD, every).otherwise(one).alias("parts"), found.alias("more")
-                )
-
-            return F.when(state["more"], F.get(F.transform(F.array(ranks), apply), F.lit(0))).otherwise(state)
-
-        text = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-        start = F.struct(F.split(text, "").alias("parts"), F.lit(True).alias("more"))
-        steps = F.sequence(F.lit(1), F.length(text))
-        folded = F.aggregate(steps, start, lambda state, _: merge(state), lambda state: F.transform(state["parts"], self.rank))
-        return F.when(self.rank(text).isNotNull(), F.array(self.rank(text))).otherwise(folded)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for."""
-        return F.encode(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""), "ISO-8859-1")
-
-    def entry(self, word: Column) -> Column:
-        """A word's ids as hexadecimal little-endian 32-bit numbers, and the text decoded from them."""
-        return F.get(
-            F.transform(
-                F.array(self.encode(word)),
-                lambda ids: F.struct(
-                    F.array_join(F.transform(ids, lambda i: F.get(self._hex, i)), "").alias("ids"),
-                    self.decode(ids).cast("string").alias("text"),
-                ),
+def _find(maps: Column, key: Column) -> Column:
+    return F.get(maps, F.xxhash64(key).bitwiseAND(F.size(maps) - 1).cast("int"))[key]
+
+
+def read_ranks(folder: str, name: str = RANKS_FILE) -> list[str]:
+    """The tokens of a rank file in the order of their ranks, which are also their ids.
+
+    The file has a line per token: its bytes in base64 and its rank.
+    """
+    with open(os.path.join(folder, name), "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in map(bytes.split, lines)}
+    return [ranks[i] for i in range(len(ranks))]
+
+
+def literals(tokens: list[str], known: dict[str, dict] | None = None) -> Column:
+    """All tables of the encoder as one literal: ranks, tokens and ids by rank, and known words."""
+    return F.struct(
+        _spread({t: i for i, t in enumerate(tokens)}, "int").alias("ranks"),
+        F.from_json(F.lit(json.dumps(tokens, ensure_ascii=False)), "array<string>").alias("tokens"),
+        F.split(F.lit(" ".join(i.to_bytes(4, "little").hex() for i in range(len(tokens)))), " ").alias("hex"),
+        _spread(known or {}, "struct<ids:string,text:string>").alias("known"),
+    )
+
+
+def encode(word: Column, tables: Column) -> Column:
+    """Ids of one word as an array."""
+
+    def rank(token: Column) -> Column:
+        return let(token, lambda t: _find(tables["ranks"], t))
+
+    def ranked(parts: Column) -> Column:
+        """Parts with the rank of each neighbouring pair, and a null before the first and after the last."""
+        pairs = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda x, y: F.concat(x, y))
+        ranks = F.concat(F.array(F.lit(None).cast("int")), F.transform(pairs, lambda t: _find(tables["ranks"], t)))
+        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+
+    def merge(state: Column, at: Column) -> Column:
+        """``state`` after merging the parts around the rank at position ``at``; only their neighbours get new ranks."""
+        parts, ranks, n = state["parts"], state["ranks"], F.size(state["parts"])
+        one = let(
+            F.concat(F.get(parts, at - 2), F.get(parts, at - 1)),
+            lambda token: F.struct(
+                F.concat(F.slice(parts, 1, at - 2), F.array(token), F.slice(parts, at + 1, n)).alias("parts"),
+                F.concat(
+                    F.slice(ranks, 1, at - 2),
+                    F.array(rank(F.concat(F.get(parts, at - 3), token)), rank(F.concat(token, F.get(parts, at)))),
+                    F.slice(ranks, at + 2, n),
+                ).alias("ranks"),
             ),
-            F.lit(0),
         )
+        a, b = F.get(parts, at - 2), F.get(parts, at - 1)
+        marked = F.concat(F.lit(OPEN), F.array_join(parts, CLOSE + OPEN), F.lit(CLOSE))
+        merged = F.replace(marked, F.concat(F.lit(OPEN), a, F.lit(CLOSE + OPEN), b, F.lit(CLOSE)), F.concat(F.lit(OPEN), a, b, F.lit(CLOSE)))
+        every = let(F.split(F.substring(merged, F.lit(2), F.length(merged) - 2), CLOSE + OPEN), ranked)
+        return F.when(n > LONG_WORD, every).otherwise(one)
+
+    def fold(text: Column) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            # The lowest rank and the first place it stands at, in one number.
+            placed = F.transform(state["ranks"], lambda r, i: F.shiftleft(r.cast("long"), 32).bitwiseOR(i.cast("long")))
+            return let(F.array_min(placed), lambda low: F.when(low.isNull(), state).otherwise(let(low.bitwiseAND(0xFFFFFFFF).cast("int") + 1, lambda at: merge(state, at))))
+
+        return F.aggregate(F.sequence(F.lit(2), F.length(text)), let(F.split(text, ""), ranked), step, lambda state: F.transform(state["parts"], rank))
+
+    latin = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    return let(latin, lambda text: let(rank(text), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(text))))
+
+
+def decode(ids: Column, tables: Column) -> Column:
+    """The bytes that an array of ids stands for."""
+    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(tables["tokens"], i)), ""), "ISO-8859-1")
+
+
+def entry(word: Column, tables: Column) -> Column:
+    """A word's ids as hexadecimal little-endian 32-bit numbers, and the text decoded from them."""
+    return let(
+        encode(word, tables),
+        lambda ids: F.struct(
+            F.array_join(F.transform(ids, lambda i: F.get(tables["hex"], i)), "").alias("ids"),
+            decode(ids, tables).cast("string").alias("text"),
+        ),
+    )
 
 
 def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
 
 
-def frequent_entries(docs: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT_WORDS) -> dict[str, dict]:
+def frequent_entries(docs: DataFrame, tokens: list[str], most: int = FREQUENT_WORDS) -> dict[str, dict]:
     """Entries of up to ``most`` words found most often in a bounded sample of the texts."""
     n = docs.count()
     sample = docs.where(uniform(F.col("doc_id")) * n < SAMPLE_TEXTS).select(F.explode(words(F.col("text"))).alias("word"))
     top = sample.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    rows = top.repartition(16).select("word", vocabulary.entry(F.col("word")).alias("entry")).collect()
+    rows = top.repartition(16).select("word", let(literals(tokens), lambda t: entry(F.col("word"), t)).alias("entry")).collect()
     return {r["word"]: r["entry"].asDict() for r in rows}
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, tokens: list[str]) -> DataFrame:
     """``doc_id, ids, decoded``: the token ids of every whole text, and the bytes they decode to.
 
     ``ids`` is binary, four bytes per id, little-endian. No string in a text is special. Null text
     is empty and gives no ids. Repeated rows are encoded alike, other columns are ignored, and an
     empty table gives an empty result.
     """
-    known = frequent_entries(docs, vocabulary)
-    table, size = _spread(known, "struct<ids:string,text:string>"), 1 << max(1, len(known).bit_length())
-    entries = F.transform(words(F.coalesce("text", F.lit(""))), lambda w: F.coalesce(_find(table, size, w), vocabulary.entry(w)))
+    known = frequent_entries(docs, tokens)
+    text = F.coalesce("text", F.lit(""))
+    entries = let(literals(tokens, known), lambda t: F.transform(words(text), lambda w: F.coalesce(_find(t["known"], w), entry(w, t))))
     found = docs.select("doc_id", entries.alias("words"))
     return found.select("doc_id", F.unhex(F.array_join("words.ids", "")).alias("ids"), F.encode(F.array_join("words.text", ""), "UTF-8").alias("decoded"))
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Number and digest of the ids of every text, and the digest of what they decode to."""
-    encoded = encode_documents(docs, Vocabulary.read(folder or os.environ["TOKENIZER_DIR"]))
+    encoded = encode_documents(docs, read_ranks(folder or os.environ["TOKENIZER_DIR"]))
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
