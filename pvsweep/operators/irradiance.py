@@ -82,7 +82,7 @@ def daytime_times(times: DataFrame, sites: DataFrame, inputs: DataFrame, zones:
 
 def drop_night(rows: DataFrame, daytime: DataFrame) -> DataFrame:
     """Rows at daytime ``(site_id, ts)`` only, for all inputs, unchanged (a semi join)."""
-    return rows.join(daytime, ["site_id", "ts"], "left_semi")
+    return rows.join(daytime, ["site_id", "ts"], "left_semi").select(*rows.columns)
 
 
 def first_inputs(inputs: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def infer_step(readings: DataFrame) -> DataFrame:
     secs = F.transform(F.col("t"), lambda x: timecol.epoch_micros(x))
     merged = merged.withColumn("us", secs)
     n = F.size("us")
-    diffs = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), lambda k: F.element_at("us", k) - F.element_at("us", k - 1))
+    diffs = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), lambda k: F.try_element_at("us", k) - F.try_element_at("us", k - 1))
     regular = F.array_min(diffs) == F.array_max(diffs)
     step = F.when((n >= 3) & regular, (F.element_at(diffs, 1) / F.lit(1_000_000)).cast("long"))
     return merged.select(*INPUT_KEY, n.cast("int").alias("n_used"), step.alias("step_seconds"))

@@ -35,14 +35,15 @@ def resample_mean(weather: DataFrame, sites: DataFrame, columns: Sequence[str] =
     day = us - F.pmod(us, F.lit(timecol.MICROS_PER_DAY))
     step_us = F.col("inv_step_min").cast("long") * timecol.MICROS_PER_MINUTE
     bin_us = day + timecol.floor_to_step(us - day, step_us)
+    same_step = F.col("met_step_min") == F.col("inv_step_min")
     d = d.withColumn(
-        "bin", F.when(F.col("met_step_min") == F.col("inv_step_min"), F.col("ts")).otherwise(timecol.from_epoch_micros(bin_us))
+        "bin", F.when(same_step, F.col("ts")).otherwise(timecol.from_epoch_micros(bin_us))
     )
     means = d.groupBy(*INPUT_KEY, "bin").agg(*[F.avg(c).alias(c) for c in columns])
     spans = d.groupBy(*INPUT_KEY).agg(
-        F.min("bin").alias("start"), F.max("bin").alias("end"), F.first("inv_step_min").alias("inv_step_min")
+        F.min("bin").alias("start"), F.max("bin").alias("end"), F.first("inv_step_min").alias("inv_step_min"), F.first(same_step).alias("same_step")
     )
-    grid = step_grid(
-        spans, INPUT_KEY, "start", "end", "inv_step_min", anchor_us=F.col("_day") * F.lit(timecol.MICROS_PER_DAY)
-    ).select(*INPUT_KEY, "ts")
+    # Bins start at midnight; weather rows that pass through keep their places, counted from the epoch.
+    anchor = F.when(F.col("same_step"), F.lit(0)).otherwise(F.col("_day") * F.lit(timecol.MICROS_PER_DAY))
+    grid = step_grid(spans, INPUT_KEY, "start", "end", "inv_step_min", anchor_us=anchor).select(*INPUT_KEY, "ts")
     return grid.join(means.withColumnRenamed("bin", "ts"), INPUT_KEY + ["ts"], "left").select(*INPUT_KEY, "ts", *columns)

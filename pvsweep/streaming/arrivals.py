@@ -11,6 +11,7 @@ exact without holding per-key state in executor memory.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +23,27 @@ FILES_PER_TRIGGER = 4
 
 
 def stage_arrivals(readings: DataFrame, path: str) -> None:
-    """Write readings as ``arrival_day=<UTC date>`` folders, each file sorted by ``received_at``.
+    """Write readings as ``arrival_day=<UTC date>`` folders whose files follow each other in ``received_at``.
 
-    Rows are rebalanced on the day, so adaptive execution splits a day too large for one task
-    over several files.
+    A file stream takes files by modification time, and parallel tasks finish in any order. So the
+    files are stamped afterwards, one second apart, in the order in which their rows arrived.
     """
     staged = readings.withColumn("arrival_day", F.to_date(timecol.instant_to_utc_ntz(F.col("received_at"))))
     (
-        staged.hint("rebalance", "arrival_day")
+        staged.repartitionByRange("received_at")
         .sortWithinPartitions("received_at", "site_id", "row_seq")
         .write.mode("overwrite")
         .partitionBy("arrival_day")
         .parquet(path)
     )
+    jvm = readings.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(readings.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    files = [f.getPath() for day in fs.listStatus(folder) if day.isDirectory() for f in fs.listStatus(day.getPath())]
+    # Names order them: the day's folder, then the number of the task that wrote the range.
+    start = int(time.time() * 1000) - 1000 * len(files)
+    for place, file in enumerate(sorted(files, key=lambda f: f.toString())):
+        fs.setTimes(file, start + 1000 * place, -1)
 
 
 def arrival_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvsweep.functions import timecol
+
 KEY = ["site_id", "hour_start"]
 
 
@@ -17,7 +19,8 @@ def hourly_counts(readings: DataFrame) -> DataFrame:
     """Readings, missing-current and missing-voltage counts per plant and clock hour of ``ts``."""
     missing_i = F.col("i").isNull() | F.isnan("i")
     missing_v = F.col("v").isNull() | F.isnan("v")
-    return readings.groupBy("site_id", F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(
+    hour = timecol.from_epoch_micros(timecol.floor_to_step(timecol.epoch_micros(F.col("ts")), F.lit(60 * timecol.MICROS_PER_MINUTE)))
+    return readings.groupBy("site_id", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(missing_i).cast("long").alias("n_null_i"),
         F.count_if(missing_v).cast("long").alias("n_null_v"),
