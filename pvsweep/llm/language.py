@@ -56,7 +56,8 @@ def count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for letters, _, starts in portions(part["text"], max(SIZES) - 1):
                 for size in SIZES:
                     own += np.bincount(_grams(letters, starts, size), minlength=BUCKETS + 1)
-    yield pd.DataFrame({"lang": list(counts), "texts": list(texts.values()), "counts": [c[:-1] for c in counts.values()]})
+    if counts:
+        yield pd.DataFrame({"lang": list(counts), "texts": list(texts.values()), "counts": [c[:-1] for c in counts.values()]})
 
 
 def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
