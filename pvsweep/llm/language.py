@@ -67,15 +67,15 @@ def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Langua
     driver receives a fixed number of count rows per language.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = labelled.join(sizes, "lang").where(uniform(F.col("doc_id")) * F.col("n") < texts_per_language)
-    rows = drawn.select("lang", "text", "n", "doc_id").repartition(8, "doc_id").select("lang", "text").mapInPandas(
+    known = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not known:
+        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1)))
+    size = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.col("lang")]
+    drawn = labelled.where(uniform(F.col("doc_id")) * size < texts_per_language)
+    rows = drawn.repartition(8, "doc_id").select("lang", "text").mapInPandas(
         count_grams, "lang string, texts long, counts array<long>"
     ).toPandas()
-    if rows.empty:
-        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1)))
     total = rows.groupby("lang")["counts"].apply(lambda c: np.sum(np.stack(c.to_list()), axis=0)).sort_index()
-    known = {r["lang"]: r["n"] for r in sizes.collect()}
     priors = np.array([known[x] for x in total.index], dtype=float)
     smooth = np.stack(total.to_list()) + SMOOTHING
     weights = np.log(smooth / smooth.sum(axis=1, keepdims=True))

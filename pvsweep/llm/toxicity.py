@@ -59,7 +59,7 @@ def subwords(letters: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.nda
 
 
 def _bags(texts: pd.Series) -> pd.DataFrame:
-    """The n-gram buckets of each text and their shares in it."""
+    """The n-gram buckets of each text and their shares in it, as bytes of 32-bit numbers."""
     found: list[list[np.ndarray]] = [[] for _ in texts]
     for letters, numbers, starts in portions(" " + texts.fillna(""), max(SIZES) - 1):
         for size in SIZES:
@@ -68,7 +68,7 @@ def _bags(texts: pd.Series) -> pd.DataFrame:
                 found[number].append(part)
     bags = [np.unique(np.concatenate(f), return_counts=True) for f in found]
     return pd.DataFrame(
-        {"grams": [b.astype(np.int32) for b, _ in bags], "shares": [(n / (n.sum() + NEUTRAL)).astype(np.float32) for _, n in bags]}
+        {"grams": [b.astype("<i4").tobytes() for b, _ in bags], "shares": [(n / (n.sum() + NEUTRAL)).astype("<f4").tobytes() for _, n in bags]}
     )
 
 
@@ -79,7 +79,8 @@ def train(bags: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     softmax, bias = rng.uniform(-1, 1, (WIDTH, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
     seen = [np.full(x, 1e-8, dtype=np.float32) for x in ((BUCKETS, 1), softmax.shape, bias.shape)]
     bags = bags[bags["grams"].map(len) > 0]
-    grams, shares, toxic = bags["grams"].to_list(), bags["shares"].to_list(), bags["toxic"].to_numpy()
+    grams, shares = ([np.frombuffer(b, dtype=kind) for b in bags[name]] for name, kind in (("grams", "<i4"), ("shares", "<f4")))
+    toxic = bags["toxic"].to_numpy()
     for _ in range(max(EPOCHS, -(-STEPS * BATCH // max(len(grams), 1)))):
         order = rng.permutation(len(grams))
         for at in range(0, len(order), BATCH):
@@ -119,7 +120,7 @@ def fit(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Toxicity
         for frame in frames:
             yield _bags(frame["text"]).assign(toxic=frame["toxic"].to_numpy(), doc_id=frame["doc_id"].to_numpy())
 
-    sample = drawn.repartition(8, "doc_id").mapInPandas(bags, "grams array<int>, shares array<float>, toxic int, doc_id long").toPandas()
+    sample = drawn.repartition(8, "doc_id").mapInPandas(bags, "grams binary, shares binary, toxic int, doc_id long").toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
     vectors, softmax, bias = train(sample)
     toward = softmax[:, 1] - softmax[:, 0]
