@@ -103,13 +103,14 @@ def train(bags: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return vectors, softmax, bias
 
 
-def fit(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Fit on about ``texts_per_label`` texts of each label from ``doc_id, text, toxic``.
+def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
+    """Fit on about ``texts_per_label`` documents of each label in ``labels`` (``doc_id, toxic``).
 
-    ``doc_id`` only serves to draw the sample. Rows without a label or text teach nothing. If a
+    The sample is drawn from the labels, so only its few thousand ids meet the texts. ``doc_id``
+    serves for nothing else. Null labels and texts teach nothing. If a
     label is missing, every text gets the share of toxic labels, or 0 without any label.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
     numbers = {r["toxic"]: r["n"] for r in sizes.collect()}
     if len(numbers) < 2:
@@ -120,7 +121,8 @@ def fit(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Toxicity
         for frame in frames:
             yield _bags(frame["text"]).assign(toxic=frame["toxic"].to_numpy(), doc_id=frame["doc_id"].to_numpy())
 
-    sample = drawn.repartition(8, "doc_id").mapInPandas(bags, "grams binary, shares binary, toxic int, doc_id long").toPandas()
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # twice texts_per_label rows
+    sample = texts.repartition(8, "doc_id").mapInPandas(bags, "grams binary, shares binary, toxic int, doc_id long").toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
     vectors, softmax, bias = train(sample)
     toward = softmax[:, 1] - softmax[:, 0]
@@ -161,7 +163,7 @@ def predict(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_corpus(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from the labelled documents of a corpus that are not held out."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    return fit(docs.select("doc_id", "text").join(labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic"), "doc_id"))
+    return fit(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ OPERATORS = {
     "simhash": simhash.near_duplicates,
     "mixing": mixing.mix,
     "sharding": sharding.assign_shards,
-    "toxicity": lambda d: toxicity.predict(d, toxicity.fit(d.select("doc_id", "text", (F.col("doc_id") % 2).alias("toxic")))),
+    "toxicity": lambda d: toxicity.predict(d, toxicity.fit(d, d.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))),
     "passages": passages.remove_repeats,
 }
 
@@ -184,7 +184,8 @@ def test_toxicity_reaches_misspelt_words(spark):
         return " ".join(rng.choices(clean, k=20) + words)
 
     rows = [(i, text([rng.choice(foul)] if i % 2 else []), i % 2) for i in range(300)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     unseen = documents(spark, [text(["grobnakish"]), text([]), text(["xgrobnak"]), ""])
     scores = [r.toxicity for r in toxicity.predict(unseen, model).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > scores[1] and scores[2] > 0.5
