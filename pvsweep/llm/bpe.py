@@ -31,7 +31,7 @@ SPLIT = (
     r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-FREQUENT_WORDS = 150_000
+FREQUENT_WORDS = 50_000  # their entries pass through the driver
 SAMPLE_TEXTS = 40_000  # texts that the frequent words are looked for in
 LONG_WORD = 200  # bytes from which all equal pairs are merged in one step
 HASH_SEED = 42
