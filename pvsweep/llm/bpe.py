@@ -1,167 +1,143 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-A text is cut into words by the split pattern. A word is an array of bytes, and a fold merges the
-neighbouring pair of lowest rank until no pair is in the vocabulary. The ranks are a literal
-inside the plan, spread over many small maps because Spark searches a map from end to end.
+A text is cut into words by the split pattern. A word starts as its single bytes, and the
+neighbouring pair of lowest rank is merged until no pair is in the vocabulary. What is left are
+tokens, whose ranks are their ids. Decoding concatenates the bytes of the tokens.
 
-Most words of a corpus are few distinct ones. The most frequent distinct words are folded once
-and become a literal too; every other word is folded where it stands, by the same expression.
-The list of frequent words only saves time: no result depends on it.
-
-Bytes appear as characters U+0000 to U+00FF (ISO-8859-1), which string functions handle.
+Most words of a corpus are repeats of fewer distinct ones, so every Python process remembers the
+ids of the words it met last. No result depends on that memory, whose size is fixed.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-from collections.abc import Callable
-
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pandas as pd
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvsweep.llm.tables import read_table, uniform
+from pvsweep.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# White space as Unicode defines it; Java's \s alone knows only the ASCII part.
-SPACE = r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-SPLIT = (
-    r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++"
-    rf"| ?[^{SPACE}\p{{L}}\p{{N}}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-)
-FREQUENT_WORDS = 50_000  # their entries pass through the driver
-SAMPLE_TEXTS = 40_000  # texts that the frequent words are looked for in
-LONG_WORD = 200  # bytes from which all equal pairs are merged in one step
-HASH_SEED = 42
-OPEN, CLOSE = "Ā", "ā"  # around the parts of a long word; no byte is written like these
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _spread(entries: dict[str, object], kind: str) -> Column:
-    """``entries`` as a literal array of small maps; :func:`_find` knows where each key lies."""
-    size = 1 << max(1, len(entries).bit_length())
-    maps: list[dict] = [{} for _ in range(size)]
-    for key, value in entries.items():
-        maps[xxhash.xxh64_intdigest(key.encode(), HASH_SEED) % size][key] = value
-    # Spark folds the call into a literal when it plans.
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), f"array<map<string,{kind}>>")
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+REMEMBERED_WORDS = 1 << 18  # per Python process
+LONGEST_REMEMBERED = 64  # characters; longer words seldom repeat and would fill the memory
+LONG_WORD = 400  # bytes
+ROWS_AT_ONCE = 256  # texts whose results are held in memory together
 
 
-def _find(maps: Column, key: Column) -> Column:
-    return F.get(maps, F.xxhash64(key).bitwiseAND(F.size(maps) - 1).cast("int"))[key]
-
-
-def read_ranks(folder: str, name: str = RANKS_FILE) -> list[str]:
+def read_ranks(folder: str, name: str = RANKS_FILE) -> tuple[bytes, ...]:
     """The tokens of a rank file in the order of their ranks, which are also their ids.
 
     The file has a line per token: its bytes in base64 and its rank.
     """
     with open(os.path.join(folder, name), "rb") as lines:
-        ranks = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in map(bytes.split, lines)}
-    return [ranks[i] for i in range(len(ranks))]
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return tuple(ranks[i] for i in range(len(ranks)))
 
 
-def literals(tokens: list[str], known: dict[str, dict] | None = None) -> Column:
-    """All tables of the encoder as one literal: ranks, tokens and ids by rank, and known words."""
-    return F.struct(
-        _spread({t: i for i, t in enumerate(tokens)}, "int").alias("ranks"),
-        F.from_json(F.lit(json.dumps(tokens, ensure_ascii=False)), "array<string>").alias("tokens"),
-        F.split(F.lit(" ".join(i.to_bytes(4, "little").hex() for i in range(len(tokens)))), " ").alias("hex"),
-        _spread(known or {}, "struct<ids:string,text:string>").alias("known"),
-    )
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens of one word.
 
-
-def encode(word: Column, tables: Column) -> Column:
-    """Ids of one word as an array."""
-
-    def rank(token: Column) -> Column:
-        return let(token, lambda t: _find(tables["ranks"], t))
-
-    def ranked(parts: Column) -> Column:
-        """Parts with the rank of each neighbouring pair, and a null before the first and after the last."""
-        pairs = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda x, y: F.concat(x, y))
-        ranks = F.concat(F.array(F.lit(None).cast("int")), F.transform(pairs, lambda t: _find(tables["ranks"], t)))
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-    def merge(state: Column, at: Column) -> Column:
-        """``state`` after merging the parts around the rank at position ``at``; only their neighbours get new ranks."""
-        parts, ranks, n = state["parts"], state["ranks"], F.size(state["parts"])
-        one = let(
-            F.concat(F.get(parts, at - 2), F.get(parts, at - 1)),
-            lambda token: F.struct(
-                F.concat(F.slice(parts, 1, at - 2), F.array(token), F.slice(parts, at + 1, n)).alias("parts"),
-                F.concat(
-                    F.slice(ranks, 1, at - 2),
-                    F.array(rank(F.concat(F.get(parts, at - 3), token)), rank(F.concat(token, F.get(parts, at)))),
-                    F.slice(ranks, at + 2, n),
-                ).alias("ranks"),
-            ),
-        )
-        a, b = F.get(parts, at - 2), F.get(parts, at - 1)
-        marked = F.concat(F.lit(OPEN), F.array_join(parts, CLOSE + OPEN), F.lit(CLOSE))
-        merged = F.replace(marked, F.concat(F.lit(OPEN), a, F.lit(CLOSE + OPEN), b, F.lit(CLOSE)), F.concat(F.lit(OPEN), a, b, F.lit(CLOSE)))
-        every = let(F.split(F.substring(merged, F.lit(2), F.length(merged) - 2), CLOSE + OPEN), ranked)
-        return F.when(n > LONG_WORD, every).otherwise(one)
-
-    def fold(text: Column) -> Column:
-        def step(state: Column, _: Column) -> Column:
-            # The lowest rank and the first place it stands at, in one number.
-            placed = F.transform(state["ranks"], lambda r, i: F.shiftleft(r.cast("long"), 32).bitwiseOR(i.cast("long")))
-            return let(F.array_min(placed), lambda low: F.when(low.isNull(), state).otherwise(let(low.bitwiseAND(0xFFFFFFFF).cast("int") + 1, lambda at: merge(state, at))))
-
-        return F.aggregate(F.sequence(F.lit(2), F.length(text)), let(F.split(text, ""), ranked), step, lambda state: F.transform(state["parts"], rank))
-
-    latin = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-    return let(latin, lambda text: let(rank(text), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(text))))
-
-
-def decode(ids: Column, tables: Column) -> Column:
-    """The bytes that an array of ids stands for."""
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(tables["tokens"], i)), ""), "ISO-8859-1")
-
-
-def entry(word: Column, tables: Column) -> Column:
-    """A word's ids as hexadecimal little-endian 32-bit numbers, and the text decoded from them."""
-    return let(
-        encode(word, tables),
-        lambda ids: F.struct(
-            F.array_join(F.transform(ids, lambda i: F.get(tables["hex"], i)), "").alias("ids"),
-            decode(ids, tables).cast("string").alias("text"),
-        ),
-    )
-
-
-def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
-
-
-def frequent_entries(docs: DataFrame, tokens: list[str], most: int = FREQUENT_WORDS) -> dict[str, dict]:
-    """Entries of up to ``most`` words found most often in a bounded sample of the texts."""
-    n = docs.count()
-    sample = docs.where(uniform(F.col("doc_id")) * n < SAMPLE_TEXTS).select(F.explode(words(F.col("text"))).alias("word"))
-    top = sample.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    rows = top.repartition(16).select("word", let(literals(tokens), lambda t: entry(F.col("word"), t)).alias("entry")).collect()
-    return {r["word"]: r["entry"].asDict() for r in rows}
-
-
-def encode_documents(docs: DataFrame, tokens: list[str]) -> DataFrame:
+    The lists are searched anew for every merge, which is the fastest way for the few bytes of an
+    ordinary word; :func:`merge_long` gives the same tokens of long ones.
+    """
+    if word in ranks:
+        return [word]
+    if len(word) > LONG_WORD:
+        return merge_long(word, ranks)
+    none = len(ranks)
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs:
+        low = min(pairs)
+        if low == none:
+            break
+        at = pairs.index(low)
+        del pairs[at]
+        parts[at] += parts.pop(at + 1)
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return parts
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens of one word, in time that grows with its length times the logarithm of it.
+
+    A heap holds the known pairs by rank, then place. A part is known by the place it starts at;
+    ``ends[start]`` is where it ends, or 0 once it was merged into the part before it.
+    """
+    n = len(word)
+    ends = list(range(1, n + 1))
+    before = list(range(-1, n))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two parts has changed since
+        ends[start], ends[middle] = end, 0
+        before[end] = start
+        if start:
+            left = before[start]
+            rank = ranks.get(word[left:end])
+            if rank is not None:
+                heappush(pairs, (rank, left, end))
+        if end < n:
+            rank = ranks.get(word[start : ends[end]])
+            if rank is not None:
+                heappush(pairs, (rank, start, ends[end]))
+    return [word[start:end] for start, end in enumerate(ends) if end]
+
+
+@lru_cache(1)  # the tasks of a Python process share one memory
+def text_encoder(tokens: tuple[bytes, ...]) -> Callable[[str | None], bytes]:
+    """A function that gives the ids of a text as little-endian 32-bit numbers."""
+    ranks = {token: i for i, token in enumerate(tokens)}
+    ids = {token: i.to_bytes(4, "little") for i, token in enumerate(tokens)}
+    split = regex.compile(SPLIT)
+
+    def fresh(word: str) -> bytes:
+        return b"".join([ids[token] for token in merge(word.encode(), ranks)])
+
+    remembered = lru_cache(REMEMBERED_WORDS)(fresh)
+
+    def encode(text: str | None) -> bytes:
+        return b"".join([remembered(w) if len(w) <= LONGEST_REMEMBERED else fresh(w) for w in split.findall(text or "")])
+
+    return encode
+
+
+def decode(ids: bytes, tokens: tuple[bytes, ...]) -> bytes:
+    """The bytes that ids stand for, given as little-endian 32-bit numbers."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
+def encode_documents(docs: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     """``doc_id, ids, decoded``: the token ids of every whole text, and the bytes they decode to.
 
     ``ids`` is binary, four bytes per id, little-endian. No string in a text is special. Null text
     is empty and gives no ids. Repeated rows are encoded alike, other columns are ignored, and an
     empty table gives an empty result.
     """
-    known = frequent_entries(docs, tokens)
-    text = F.coalesce("text", F.lit(""))
-    entries = let(literals(tokens, known), lambda t: F.transform(words(text), lambda w: F.coalesce(_find(t["known"], w), entry(w, t))))
-    found = docs.select("doc_id", entries.alias("words"))
-    return found.select("doc_id", F.unhex(F.array_join("words.ids", "")).alias("ids"), F.encode(F.array_join("words.text", ""), "UTF-8").alias("decoded"))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode = text_encoder(tokens)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                ids = [encode(text) for text in texts.iloc[at : at + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [decode(i, tokens) for i in ids]})
+
+    return docs.select("doc_id", F.pandas_udf(run, "ids binary, decoded binary")("text").alias("found")).select("doc_id", "found.*")
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:

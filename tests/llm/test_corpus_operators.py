@@ -111,7 +111,7 @@ def test_tokens_match_the_reference_encoder(spark):
     texts = ["it's we'll I'D", "a" * 3000, "<|endoftext|>", "日本語　テキスト \x85 y", "  \n\n end ", "".join(rng.choices("abcXYZ019+/", k=1500))]
     texts += ["".join(rng.choices("ab \n'ste1é漢🙂.", k=80)) for _ in range(60)]
     folder = os.environ["TOKENIZER_DIR"]
-    ranks = {t.encode("latin-1"): i for i, t in enumerate(bpe.read_ranks(folder))}
+    ranks = {t: i for i, t in enumerate(bpe.read_ranks(folder))}
     encoder = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     found = {r.doc_id: r for r in bpe.encode_documents(documents(spark, texts), bpe.read_ranks(folder)).collect()}
     for i, text in enumerate(texts):
