@@ -63,6 +63,13 @@ def clearsky_poa(rows: DataFrame, sites: DataFrame, inputs: DataFrame, zones: Da
     return rows.select(*KEY_TS).join(planes, INPUT_KEY).join(cs, ["site_id", "ts"]).select(*KEY_TS, _cs_poa().alias("cs_g"))
 
 
+def clearsky_plane(times: DataFrame, sites: DataFrame, zones: DataFrame, tilt: float, azimuth: float) -> DataFrame:
+    """Clear-sky irradiance on one given plane per distinct ``(site_id, ts)``, whatever planes the inputs have."""
+    cs = with_clearsky(with_sun(times.select("site_id", "ts").distinct(), sites, zones))
+    plane = cs.withColumns({"surface_tilt": F.lit(float(tilt)), "surface_azimuth": F.lit(float(azimuth))})
+    return plane.select("site_id", "ts", _cs_poa().alias("csky_gpoa"))
+
+
 def daytime_times(times: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame, threshold: float = NIGHT_THRESHOLD) -> DataFrame:
     """``(site_id, ts)`` where the largest clear-sky plane irradiance over the plant's inputs exceeds ``threshold``.
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators import config as cfg
-from pvsweep.operators import distribution, irradiance, masks, quality, repair, ridge, timeaxis, zones
+from pvsweep.operators import distribution, irradiance, masks, performance, quality, repair, ridge, timeaxis, zones
 from pvsweep.operators.interpolate import interpolate_to_grid as _interpolate
 from pvsweep.operators.weather import resample_mean as _resample_mean
 from pvsweep.plans.fleet import Fleet, align_weather as _align, weather_daytime
 from pvsweep.sources import weather_sheets
-from pvsweep.sources.storage import table_path
+from pvsweep.sources.storage import stage, table_path
+from pvsweep.sources.tables import read_table
 from pvsweep.streaming.arrivals import arrival_stream, run_incremental, stage_arrivals
 from pvsweep.streaming.hourly_quality import hourly_counts, hourly_view
 from pvsweep.streaming.repair_stream import repaired_view, stream_repair
@@ -236,6 +237,11 @@ def clearsky_poa(spark: SparkSession, data_dir: str) -> DataFrame:
     return irradiance.clearsky_poa(f.repaired, f.sites, f.inputs, f.zones)
 
 
+def clearsky_given_plane(spark: SparkSession, data_dir: str, surface_tilt: float = 30.0, surface_azimuth: float = 180.0) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return irradiance.clearsky_plane(f.repaired, f.sites, f.zones, surface_tilt, surface_azimuth)
+
+
 def decompose_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     return irradiance.decompose_ghi(f.weather_filled, f.sites, f.inputs, f.zones).select("site_id", "ts", "ghi", "dni", "dhi")
@@ -343,6 +349,44 @@ def quality_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_grade(_summary(Fleet(spark, data_dir)))
 
 
+# Performance ----------------------------------------------------------------------------
+def _energy(f: Fleet) -> DataFrame:
+    return performance.energy_rows(f.cleaned, f.aligned, f.tables.array_inputs, f.sites)
+
+
+def _ac_rows(f: Fleet) -> DataFrame:
+    return performance.first_ac_rows(read_table(f.spark, f.data_dir, "inverter_ac_log"), f.sites)
+
+
+def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return performance.daily_performance(_energy(f), f.tables.plants)
+
+
+def input_underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.input_underperformance(stage(_energy(Fleet(spark, data_dir)), "energy"))
+
+
+def conversion_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return performance.conversion_efficiency(f.masked, _ac_rows(f), f.sites)
+
+
+def availability_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return performance.availability_by_status(stage(f.daytime, "daytime"), _ac_rows(f), f.inputs)
+
+
+def upload_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Fleet(spark, data_dir).tables
+    return performance.upload_readiness(t.array_inputs, t.inverter_readings, t.plants, t.weather_log)
+
+
+def weather_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return performance.weather_sensor_agreement(weather_sheets.irradiance_sensors(f.weather_rows, f.inputs))
+
+
 # Streams --------------------------------------------------------------------------------
 def _replay(spark: SparkSession, data_dir: str, name: str):
     """Stage the readings as arrival days in a new run folder and open a stream over them."""
