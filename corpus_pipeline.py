@@ -7,9 +7,7 @@ the last return the columns of ``documents``; each result is stored before the n
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the passages that occur elsewhere too; a character cut in two goes with them."""
-
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for kept in batches:
-            yield kept.map(lambda raw: raw.decode("utf-8", "ignore"))
-
-    stripped = passages.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.pandas_udf(read, "string")("kept")).otherwise(F.col("text"))
+    stripped = passages.remove_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return stripped.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

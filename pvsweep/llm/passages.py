@@ -23,14 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvsweep.llm.tables import read_table, whole_groups
+from pvsweep.llm.tables import read_table, slices, whole_groups
 from pvsweep.sources.storage import stage
 
 LENGTH = 400
 GRAM = 48
-PORTION = 1 << 20  # strings of one text handled at once
+PORTION = 1 << 18  # strings of one text handled at once
 FACTOR = 0x9E3779B97F4A7C15
 LARGEST_GROUP = 20_000  # stretches of one anchor that one task compares
+ROWS = 1000  # texts or stretches handled at once, so that a task needs little memory beside its batch
 # A text is known by its document and its hash, so rows that repeat a doc_id stay apart.
 KEY = ["doc_id", "text_id"]
 
@@ -73,7 +74,7 @@ def find_stretches(texts: DataFrame) -> DataFrame:
     """Every stretch of every text: ``doc_id, text_id, first, last, anchor, content``."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames, ROWS):
             rows = [(*key, *s) for *key, text in zip(frame["doc_id"], frame["text_id"], frame["text"]) for s in stretches(text.encode())]
             yield pd.DataFrame(rows, columns=[*KEY, "first", "last", "anchor", "content"])
 
@@ -82,14 +83,16 @@ def find_stretches(texts: DataFrame) -> DataFrame:
 
 def _string_hashes(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all strings of ``length`` bytes inside each part, and the part that each comes from."""
-    hashes, numbers = [], []
+    counts = [len(part) - length + 1 for part in parts]
+    hashes, numbers = np.empty(sum(counts), dtype=np.uint64), np.repeat(np.arange(len(parts), dtype=np.int32), counts)
     values, up, down = _tables()
-    for number, part in enumerate(parts):
+    end = 0
+    for part, count in zip(parts, counts):
         raw = np.frombuffer(part, dtype=np.uint8)
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values[raw] * up[: len(raw)])))
-        hashes.append((sums[length:] - sums[:-length]) * down[: len(raw) - length + 1])
-        numbers.append(np.full(len(raw) - length + 1, number))
-    return np.concatenate(hashes), np.concatenate(numbers)
+        hashes[end : end + count] = (sums[length:] - sums[:-length]) * down[:count]
+        end += count
+    return hashes, numbers
 
 
 def _runs(frame: pd.DataFrame, repeated: np.ndarray, numbers: np.ndarray) -> pd.DataFrame:
@@ -123,7 +126,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = left.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "contents", "first", "last")).alias("asked"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames, ROWS):
             rows = [
                 (*key, a["anchor"], a["contents"], a["first"], raw[a["first"] : a["last"] + length])
                 for *key, raw, asked in zip(frame["doc_id"], frame["text_id"], map(str.encode, frame["text"]), frame["asked"])
@@ -135,22 +138,22 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = stage(parts, "open_stretches")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["anchor"], LARGEST_GROUP):
+        for frame in whole_groups(frames, ["anchor"], ROWS):
             frame = frame.drop_duplicates([*KEY, "first"], ignore_index=True)  # repeated rows give equal parts
             hashes, numbers = _string_hashes(frame["part"].to_list(), length)
             order = np.argsort(hashes)
-            equal = hashes[order[1:]] == hashes[order[:-1]]
+            hashes = hashes[order]
+            equal = hashes[1:] == hashes[:-1]
             repeated = np.zeros(len(hashes), dtype=bool)
             repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
             yield _runs(frame, repeated, numbers)
 
     def spell_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                hashes, numbers = _string_hashes(frame["part"].to_list(), length)
-                inside = np.arange(len(numbers)) - np.searchsorted(numbers, numbers)
-                at = frame.iloc[numbers].reset_index(drop=True)
-                yield at[KEY].assign(first=at["first"] + inside, string=hashes.view(np.int64))
+        for frame in slices(frames, ROWS):
+            hashes, numbers = _string_hashes(frame["part"].to_list(), length)
+            inside = np.arange(len(numbers)) - np.searchsorted(numbers, numbers)
+            at = frame.iloc[numbers].reset_index(drop=True)
+            yield at[KEY].assign(first=at["first"] + inside, string=hashes.view(np.int64))
 
     found = (
         parts.where(F.col("contents") <= LARGEST_GROUP).repartition("anchor").sortWithinPartitions("anchor")
@@ -163,30 +166,34 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return settled.unionByName(found).unionByName(single)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``kept`` is binary: the UTF-8 bytes of the text without those covered by a string of
     ``length`` bytes that starts anywhere else as well, in the same text too. Strings are judged
-    on the input, never across texts. ``n_spans`` counts the maximal removed runs. Null text is
-    empty; shorter texts stay whole; repeated rows remove each other's text; other columns stay,
-    but those named like the results are replaced. An empty table gives an empty result.
+    on the input, never across texts. With ``whole_characters`` a character that was cut in two
+    is left out of ``kept``, so that it reads as text again. ``n_spans`` counts the maximal
+    removed runs. Null text is empty; shorter texts stay whole; repeated rows remove each other's
+    text; other columns stay, but those named like the results are replaced. An empty table gives
+    an empty result.
     """
     ranges = repeated_strings(docs, length).groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_ranges"))
 
+    def strip_text(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int, int]:
+        raw, kept, end, n_spans = (text or "").encode(), [], 0, 0
+        for span in spans if spans is not None else ():
+            if span["first"] > end or not n_spans:
+                kept.append(raw[end : span["first"]])
+                n_spans += 1
+            end = max(end, span["last"] + length)
+        left = b"".join([*kept, raw[end:]])
+        return left.decode("utf-8", "ignore").encode() if whole_characters else left, len(raw), len(raw) - len(left), n_spans
+
     def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
-            rows = []
-            for text, spans in zip(texts, found):
-                raw, kept, end, n_spans = (text or "").encode(), [], 0, 0
-                for span in spans if spans is not None else ():
-                    if span["first"] > end or not n_spans:
-                        kept.append(raw[end : span["first"]])
-                        n_spans += 1
-                    end = max(end, span["last"] + length)
-                kept = b"".join([*kept, raw[end:]])
-                rows.append((kept, len(raw), len(raw) - len(kept), n_spans))
-            yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+            for at in range(0, len(texts), ROWS):
+                rows = [strip_text(*row) for row in zip(texts.iloc[at : at + ROWS], found.iloc[at : at + ROWS])]
+                yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     rest = docs.drop(*names, "text_id").withColumn("text_id", F.xxhash64("text")).join(ranges, KEY, "left")

@@ -27,6 +27,13 @@ def uniform(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(1 << 53))
 
 
+def slices(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``rows`` rows; empty frames give nothing."""
+    for frame in frames:
+        for at in range(0, len(frame), rows):
+            yield frame.iloc[at : at + rows].reset_index(drop=True)
+
+
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int = 100_000) -> Iterator[pd.DataFrame]:
     """Regroup a sorted stream of frames so that no key's rows are split between two frames.
 
@@ -34,9 +41,7 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int = 10
     """
     held: list[pd.DataFrame] = []
     n = 0
-    for frame in frames:
-        if frame.empty:
-            continue
+    for frame in slices(frames, rows):
         held.append(frame)
         n += len(frame)
         if n < rows:

@@ -134,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LAB
 
 def score_texts(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
     sums, counts = np.zeros(len(texts)), np.zeros(len(texts))
-    for letters, numbers, starts in portions(" " + texts.fillna(""), max(SIZES) - 1):
+    for letters, numbers, starts in portions((" " + (text or "") for text in texts), max(SIZES) - 1):
         total, number = np.zeros(len(letters)), np.zeros(len(letters))
         for size in SIZES:
             at, grams = subwords(letters, starts, size)
