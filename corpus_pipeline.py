@@ -15,6 +15,8 @@ from pvsweep.llm import bpe, mixing, passages, simhash, toxicity
 from pvsweep.llm.tables import read_table
 from pvsweep.sources.storage import stage
 
+LEAST_WORDS = 51  # words of a repeated passage that is removed
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, by a model learned from the corpus's labels."""
@@ -30,10 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the passages that occur elsewhere too; a character cut in two goes with them."""
-    stripped = passages.remove_repeats(docs, whole_characters=True)
-    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    return stripped.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Texts without the passages of more than 50 words that occur elsewhere too."""
+    stripped = passages.remove_word_runs(docs, LEAST_WORDS)
+    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

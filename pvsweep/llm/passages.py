@@ -10,6 +10,9 @@ strings of 400 bytes would shuffle many times the corpus, so they are settled in
    the inside of every repeated passage, and equal stretches are counted before the shuffle.
 3. What is left are stretches at the edges of repeated passages. Their strings are hashed one by
    one, together with one copy of each settled stretch of the same anchor, and counted.
+
+Passages can be measured in words instead: each word is written as a code of four bytes, and the
+same search runs over the codes.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ LARGEST_GROUP = 20_000  # stretches of one anchor that one task compares
 ROWS = 1000  # texts or stretches handled at once, so that a task needs little memory beside its batch
 # A text is known by its document and its hash, so rows that repeat a doc_id stay apart.
 KEY = ["doc_id", "text_id"]
+CODE = 4  # bytes that stand for a word
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# First bytes of the characters U+3000 to U+9FFF: Chinese and Japanese have no blanks between words.
+ALONE = (np.arange(256) >= 0xE3) & (np.arange(256) <= 0xE9)
 
 
 @cache
@@ -70,12 +77,12 @@ def stretches(raw: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int,
             yield first, end - 1, name, content - (1 << 63)
 
 
-def find_stretches(texts: DataFrame) -> DataFrame:
+def find_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every stretch of every text: ``doc_id, text_id, first, last, anchor, content``."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, ROWS):
-            rows = [(*key, *s) for *key, text in zip(frame["doc_id"], frame["text_id"], frame["text"]) for s in stretches(text.encode())]
+            rows = [(*key, *s) for *key, text in zip(frame["doc_id"], frame["text_id"], frame["text"]) for s in stretches(text.encode(), length)]
             yield pd.DataFrame(rows, columns=[*KEY, "first", "last", "anchor", "content"])
 
     return texts.mapInPandas(find, "doc_id long, text_id long, first long, last long, anchor long, content long")
@@ -114,7 +121,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     The ranges may touch or overlap.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    every = stage(find_stretches(texts), "stretches")
+    every = stage(find_stretches(texts, length), "stretches")
     contents = every.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct(*KEY, "first", "last")).alias("one")
     )
@@ -201,6 +208,75 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool
     return stripped.select(*[c for c in docs.columns if c not in (*names, "text_id")], "_found.*")
 
 
+def find_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends. Words stand between white space; a Chinese or Japanese character is one too."""
+    data = np.frombuffer(raw, dtype=np.uint8)
+    blank, alone = BLANK[data], np.flatnonzero(ALONE[data])
+    edge = np.ones(len(raw) + 1, dtype=bool)
+    edge[1:-1] = blank[1:] != blank[:-1]
+    edge[alone] = edge[alone + 3] = True
+    at = np.flatnonzero(edge)
+    words = ~blank[at[:-1]]
+    return at[:-1][words], at[1:][words]
+
+
+def word_codes(raw: bytes) -> str:
+    """A text with ``CODE`` characters for each word: equal words, equal characters."""
+    values, up, down = _tables()
+    data = np.frombuffer(raw, dtype=np.uint8)
+    begin, end = find_words(raw)
+    codes = np.empty(len(begin), dtype=np.uint64)
+    for start in range(0, len(raw), PORTION):
+        part = data[start : start + PORTION + LENGTH]
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values[part] * up[: len(part)])))
+        some = slice(*np.searchsorted(begin, (start, start + PORTION)))
+        first = begin[some] - start
+        codes[some] = (sums[np.minimum(end[some] - start, first + LENGTH)] - sums[first]) * down[first]
+    for i in np.flatnonzero(end - begin > LENGTH):
+        codes[i] = xxhash.xxh3_64_intdigest(raw[begin[i] : end[i]])
+    codes ^= codes >> np.uint64(29)
+    codes *= np.uint64(0xBF58476D1CE4E5B9)
+    return (codes >> np.uint64(32) & np.uint64(0x7F7F7F7F)).astype("<u4").tobytes().decode("ascii")
+
+
+def _cut_words(text: str, spans: np.ndarray, least: int) -> str:
+    """``text`` without the words that the ranges of repeated code strings cover; the white space around them stays."""
+    raw, kept, done = text.encode(), [], 0
+    begin, end = find_words(raw)
+    for span in spans:
+        # A string of codes may start inside a code; only whole words count.
+        first, last = -(-span["first"] // CODE), span["last"] // CODE
+        if first <= last:
+            kept.append(raw[done : begin[first]])
+            done = max(done, int(end[last + least - 1]))
+    return b"".join([*kept, raw[done:]]).decode()
+
+
+def remove_word_runs(docs: DataFrame, least: int) -> DataFrame:
+    """``docs`` with ``text`` lacking every run of ``least`` or more words that occurs at another place too.
+
+    Only words count, not the white space between them. Runs are judged on the input, never across
+    texts, and all their copies go. Null text stays null, and other columns stay.
+    """
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, ROWS):
+            yield frame.assign(text=[word_codes((text or "").encode()) for text in frame["text"]])
+
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    coded = marked.select(F.col("_row").alias("doc_id"), "text").mapInPandas(encode, "doc_id long, text string")
+    ranges = repeated_strings(coded, least * CODE).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_ranges")
+    )
+
+    def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, found in batches:
+            yield pd.Series([text if spans is None else _cut_words(text, spans, least) for text, spans in zip(texts, found)], dtype=object)
+
+    stripped = marked.join(ranges, "_row", "left").withColumn("text", F.pandas_udf(strip, "string")("text", "_ranges"))
+    return stripped.select(*docs.columns)
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the digest of what remains."""
     stripped = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

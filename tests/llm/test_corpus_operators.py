@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pvsweep.llm import bpe, chat, language, mixing, passages, sharding, simhash, spotsigs, toxicity, vectors
 from pvsweep.llm.components import connected_components
 
@@ -45,6 +46,7 @@ OPERATORS = {
     "sharding": sharding.assign_shards,
     "toxicity": lambda d: toxicity.predict(d, toxicity.fit(d, d.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))),
     "passages": passages.remove_repeats,
+    "word runs": lambda d: passages.remove_word_runs(d, 51),
 }
 
 
@@ -209,3 +211,21 @@ def test_repeated_passages_agree_with_brute_force(spark, monkeypatch, largest):
                 gone[k : k + 400] = True
         assert found[i].kept == bytes(np.frombuffer(r, dtype=np.uint8)[~gone])
         assert found[i].n_spans == np.count_nonzero(np.diff(np.concatenate(([0], gone))) == 1)
+
+
+@pytest.mark.parametrize("largest", [20_000, 2])
+def test_repeated_runs_of_over_50_words_go_and_shorter_ones_stay(spark, monkeypatch, largest):
+    monkeypatch.setattr(passages, "LARGEST_GROUP", largest)
+    rng = random.Random(10)
+    new = lambda n: [rng.choice("abcdé") + str(rng.randint(0, 99)) for _ in range(n)]
+    shared = [new(n) for n in (50, 51, 52, 90)]
+    texts = [new(rng.randint(0, 90)) + shared[i % 4] + new(rng.randint(0, 60)) for i in range(40)]
+    texts += [["z"] * 80, new(70), shared[1] + ["-"] + shared[1], list("漢字仮名交じり文") * 9, ["y" * 500] + shared[3]]
+    seen = Counter(tuple(t[k : k + 51]) for t in texts for k in range(len(t) - 50))
+    docs = documents(spark, [rng.choice([" ", "\n", " \t"]).join(t) for t in texts] + [None])
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    for i, words in enumerate(texts):
+        gone = {k + j for k in range(len(words) - 50) if seen[tuple(words[k : k + 51])] > 1 for j in range(51)}
+        assert found[i].text.split() == [w for k, w in enumerate(words) if k not in gone]
+        assert found[i].n_chars == len(found[i].text)
+    assert found[len(texts)].text is None
