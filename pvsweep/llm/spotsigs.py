@@ -2,8 +2,10 @@
 
 Common words such as "the" or "und" occur all over running text but hardly in menus and
 boilerplate. Each place where one is followed by a content word starts a signature: the common
-word and the next content words. The set of signatures is the fingerprint of a text, and the
-likeness of two texts is the Jaccard likeness of their sets.
+word and the next content words. Inside a long run without common words, as in word lists, code and
+other languages, content words chosen by their hash start signatures too, so that all parts of a
+text count. The set of signatures is the fingerprint of a text, and the likeness of two texts is
+the Jaccard likeness of their sets.
 
 Sets fall into partitions by their length. A set can only be like another one of similar
 length, so sets of distant partitions are told apart without comparing them.
@@ -52,8 +54,13 @@ def signatures(text: Column, anchors=tuple(ANCHORS), chain: int = CHAIN) -> Colu
         def chains(places: Column) -> Column:
             def start(place: Column, k: Column) -> Column:
                 before = F.coalesce(F.get(words, place - 1), F.lit(1))
+                # In a run of content words, one whose number is no larger than that of the word before it
+                # counts as a common word, and so does the last but one of the text.
+                behind = F.get(places, k - chain) == place - chain
+                ahead = F.get(places, k + chain - 1) == place + chain - 1
+                chosen = behind & ((ahead & (before <= F.get(words, place - 2))) | F.get(places, k + 1).isNull())
                 return F.when(
-                    before.bitwiseAND(1) == 1, F.xxhash64(before, *[F.get(words, F.get(places, k + i)) for i in range(chain)])
+                    (before.bitwiseAND(1) == 1) | chosen, F.xxhash64(before, *[F.get(words, F.get(places, k + i)) for i in range(chain)])
                 )
 
             return F.when(F.size(places) > 0, F.array_compact(F.transform(places, start))).otherwise(

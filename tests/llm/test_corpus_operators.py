@@ -69,6 +69,18 @@ def test_signatures_follow_common_words(spark):
     assert rows[1].s == rows[2].s
 
 
+def test_texts_without_common_words_count_as_a_whole(spark):
+    rng = random.Random(11)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ako", "emi", "ilu", "ova", "ury")]
+    menus = [" ".join(words[:3] + rng.sample(words[3:], 57)) for _ in range(20)]
+    pairs = spark.createDataFrame([(m, " ".join(m.split()[:45] + [w + "x" for w in words[:15]]), n) for m, n in zip(menus, menus[1:] + menus[:1])], "a string, b string, c string")
+    spots = pairs.select(*[spotsigs.signatures(F.col(c)).alias(c) for c in "abc"])
+    rows = spots.select(spotsigs.likeness(F.col("a"), F.col("b")).alias("edited"), spotsigs.likeness(F.col("a"), F.col("c")).alias("other")).collect()
+    assert all(0.4 < r.edited < 0.8 and r.other < 0.2 for r in rows)
+    short = documents(spark, ["quick brown fox jumps", "quick brown fox sleeps"]).select(spotsigs.signatures(F.col("text")).alias("s"))
+    assert short.distinct().count() == 2
+
+
 def test_likeness_is_jaccard_unless_lengths_rule_it_out(spark):
     a, b = F.array(*map(F.lit, range(10))), F.array(*map(F.lit, range(5, 15)))
     none, long = F.array().cast("array<int>"), F.sequence(F.lit(0), F.lit(999))
