@@ -17,7 +17,7 @@ same search runs over the codes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -77,12 +77,12 @@ def stretches(raw: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int,
             yield first, end - 1, name, content - (1 << 63)
 
 
-def find_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def find_stretches(texts: DataFrame, length: int = LENGTH, encode: Callable[[str], bytes] = str.encode) -> DataFrame:
     """Every stretch of every text: ``doc_id, text_id, first, last, anchor, content``."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, ROWS):
-            rows = [(*key, *s) for *key, text in zip(frame["doc_id"], frame["text_id"], frame["text"]) for s in stretches(text.encode(), length)]
+            rows = [(*key, *s) for *key, text in zip(frame["doc_id"], frame["text_id"], frame["text"]) for s in stretches(encode(text), length)]
             yield pd.DataFrame(rows, columns=[*KEY, "first", "last", "anchor", "content"])
 
     return texts.mapInPandas(find, "doc_id long, text_id long, first long, last long, anchor long, content long")
@@ -115,13 +115,13 @@ def _runs(frame: pd.DataFrame, repeated: np.ndarray, numbers: np.ndarray) -> pd.
     return found.assign(first=begin + inside[at[starts]], last=begin + inside[at[ends]])
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = LENGTH, encode: Callable[[str], bytes] = str.encode) -> DataFrame:
     """``doc_id, text_id, first, last``: ranges of places where a string starts that also starts elsewhere.
 
-    The ranges may touch or overlap.
+    The ranges may touch or overlap. Places are those in the bytes that ``encode`` makes of a text.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    every = stage(find_stretches(texts, length), "stretches")
+    every = stage(find_stretches(texts, length, encode), "stretches")
     contents = every.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct(*KEY, "first", "last")).alias("one")
     )
@@ -136,7 +136,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for frame in slices(frames, ROWS):
             rows = [
                 (*key, a["anchor"], a["contents"], a["first"], raw[a["first"] : a["last"] + length])
-                for *key, raw, asked in zip(frame["doc_id"], frame["text_id"], map(str.encode, frame["text"]), frame["asked"])
+                for *key, raw, asked in zip(frame["doc_id"], frame["text_id"], map(encode, frame["text"]), frame["asked"])
                 for a in asked
             ]
             yield pd.DataFrame(rows, columns=[*KEY, "anchor", "contents", "first", "part"])
@@ -220,8 +220,9 @@ def find_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at[:-1][words], at[1:][words]
 
 
-def word_codes(raw: bytes) -> str:
-    """A text with ``CODE`` characters for each word: equal words, equal characters."""
+def word_codes(text: str) -> bytes:
+    """``CODE`` bytes for each word of a text: equal words, equal bytes."""
+    raw = text.encode()
     values, up, down = _tables()
     data = np.frombuffer(raw, dtype=np.uint8)
     begin, end = find_words(raw)
@@ -236,7 +237,7 @@ def word_codes(raw: bytes) -> str:
         codes[i] = xxhash.xxh3_64_intdigest(raw[begin[i] : end[i]])
     codes ^= codes >> np.uint64(29)
     codes *= np.uint64(0xBF58476D1CE4E5B9)
-    return (codes >> np.uint64(32) & np.uint64(0x7F7F7F7F)).astype("<u4").tobytes().decode("ascii")
+    return (codes >> np.uint64(32) & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
 
 
 def _cut_words(text: str, spans: np.ndarray, least: int) -> str:
@@ -258,22 +259,14 @@ def remove_word_runs(docs: DataFrame, least: int) -> DataFrame:
     Only words count, not the white space between them. Runs are judged on the input, never across
     texts, and all their copies go. Null text stays null, and other columns stay.
     """
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, ROWS):
-            yield frame.assign(text=[word_codes((text or "").encode()) for text in frame["text"]])
-
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    coded = marked.select(F.col("_row").alias("doc_id"), "text").mapInPandas(encode, "doc_id long, text string")
-    ranges = repeated_strings(coded, least * CODE).groupBy(F.col("doc_id").alias("_row")).agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_ranges")
-    )
+    ranges = repeated_strings(docs, least * CODE, word_codes).groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_ranges"))
 
     def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, found in batches:
             yield pd.Series([text if spans is None else _cut_words(text, spans, least) for text, spans in zip(texts, found)], dtype=object)
 
-    stripped = marked.join(ranges, "_row", "left").withColumn("text", F.pandas_udf(strip, "string")("text", "_ranges"))
+    marked = docs.withColumn("text_id", F.xxhash64("text"))
+    stripped = marked.join(ranges, KEY, "left").withColumn("text", F.pandas_udf(strip, "string")("text", "_ranges"))
     return stripped.select(*docs.columns)
 
 
