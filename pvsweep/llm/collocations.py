@@ -35,7 +35,7 @@ BLANKS = b" \t"
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 KIND = np.array([2 if b in BREAKS else 1 if b in BLANKS else 0 for b in range(256)], dtype=np.uint8)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SHARD_BYTES = 1 << 23  # so few bytes hold fewer than 2**21 different words
+SHARD_BYTES = 1 << 22  # so few bytes hold fewer than 2**21 different words
 WORD_BITS = 21
 SLOTS = 1 << 26  # bits of the table of frequent pairs
 LANG, FIRST = 961, 31  # factors of the hash of a pair
@@ -78,7 +78,7 @@ def read_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     starts = np.flatnonzero(begins[inside])
     ends = np.append(starts, len(letters)).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
-    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(kind == 2)[begins]
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(kind == 2, dtype=np.int32)[begins]
 
 
 def mine(texts: list[bytes], lang: str, all_words: int, support: int, lengths: tuple[int, ...], pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
