@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +35,13 @@ BLANKS = b" \t"
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 KIND = np.array([2 if b in BREAKS else 1 if b in BLANKS else 0 for b in range(256)], dtype=np.uint8)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SHARD_BYTES = 1 << 22  # so few bytes hold fewer than 2**21 different words
+SHARD_BYTES = 1 << 21  # so few bytes hold fewer than 2**21 different words
 WORD_BITS = 21
 SLOTS = 1 << 26  # bits of the table of frequent pairs
 LANG, FIRST = 961, 31  # factors of the hash of a pair
 
 
-def portions(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
+def portions(texts: Iterable[bytes], most: int) -> Iterator[list[bytes]]:
     """The texts in portions of about ``most`` bytes; a longer text is cut where one of its pieces ends."""
     held, size = [], 0
     for text in texts:
@@ -115,7 +115,8 @@ def count_phrases(texts: DataFrame, support: int, lengths: tuple[int, ...], pair
         for batch in batches:
             for lang in batch["lang"].unique():
                 some = batch.filter(pc.equal(batch["lang"], lang))
-                for shard in portions(some["text"].cast(pa.binary()).to_pylist(), SHARD_BYTES):
+                texts = (text.as_py() for text in some["text"].cast(pa.binary()))
+                for shard in portions(texts, SHARD_BYTES):
                     yield from mine(shard, lang.as_py(), some["all_words"][0].as_py(), support, lengths, marked.value)
 
     counts = texts.mapInArrow(run, "lang string, phrase string, times long, often boolean")
