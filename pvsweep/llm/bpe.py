@@ -26,7 +26,7 @@ from pvsweep.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 1 << 18  # per Python process
+REMEMBERED_WORDS = 1 << 16  # per Python process
 LONGEST_REMEMBERED = 64  # characters; longer words seldom repeat and would fill the memory
 LONG_WORD = 400  # bytes
 ROWS_AT_ONCE = 256  # texts whose results are held in memory together
@@ -130,7 +130,10 @@ def encode_documents(docs: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     empty table gives an empty result.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)  # of fixed size; read once in a Python process
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokens = shared.value
         encode = text_encoder(tokens)
         for texts in batches:
             for at in range(0, len(texts), ROWS_AT_ONCE):
