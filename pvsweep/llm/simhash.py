@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         for t in texts:
             yield pd.Series(np.array([fingerprint(x, shingle_words) for x in t], dtype=np.uint64).view(np.int64))
 
-    return docs.select("doc_id", F.pandas_udf(digest, "long")("text").alias("bits"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.pandas_udf(digest, "long")("text").alias("bits"))
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -160,19 +160,25 @@ def near_links(distinct: DataFrame, budget: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, budget: int = MOST_BITS) -> DataFrame:
-    """``doc_id, bits, component_id`` of every document.
+    """``doc_id, text_id, bits, component_id, kept`` of every document.
 
     Documents whose fingerprints differ in at most ``budget`` bits are linked; the component is
-    the smallest ``doc_id`` reachable by links, the document's own included. Null, empty and
-    blank texts have fingerprint zero and are linked like any other. A text with fewer words than
-    a shingle is one shingle. Equal fingerprints are joined once, whatever their number. Rows
-    that repeat a ``doc_id`` stay. An empty table gives an empty result.
+    the smallest ``doc_id`` reachable by links, the document's own included. ``kept`` marks one
+    text of each group, that of the component's ``doc_id``; ``text_id`` is a hash of the text and
+    tells texts apart that share a ``doc_id``. Null, empty and blank texts have fingerprint zero
+    and are linked like any other. A text with fewer words than a shingle is one shingle. Equal
+    fingerprints are joined once, whatever their number. Repeated rows stay. An empty table gives
+    an empty result.
     """
     marked = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    found = connected_components(near_links(distinct, budget))
-    group = distinct.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(group, "bits").select("doc_id", "bits", "component_id")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    distinct = marked.groupBy("bits").agg(F.min(first).alias("first"))
+    found = connected_components(near_links(distinct.select("bits", F.col("bits").alias("node")), budget))
+    sets = distinct.join(found, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    firsts = sets.groupBy("component").agg(F.min("first").alias("best"))
+    group = sets.join(firsts, "component").select("bits", "best")
+    kept = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_id") == F.col("best.text_id"))
+    return marked.join(group, "bits").select("doc_id", "text_id", "bits", F.col("best.doc_id").alias("component_id"), kept.alias("kept"))
 
 
 def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,6 +170,16 @@ def test_near_fingerprints_agree_with_brute_force(spark, monkeypatch, largest):
     assert [found.get(i, i) for i in range(len(keys))] == want.tolist()
 
 
+def test_texts_that_share_a_number_are_judged_apart(spark):
+    words = [[f"{a}{i}" for i in range(60)] for a in "abc"]
+    one, two, three = (" ".join(w) for w in words)
+    docs = documents(spark, [one, two, three]).unionByName(documents(spark, [two, three + " x", one]))  # 1 has two texts
+    docs = docs.where("not (doc_id = 0 and text like 'b%')").union(docs.where("doc_id = 2"))
+    left = sorted((r.doc_id, r.text[:2]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert left == [(0, "a0"), (1, "b0"), (1, "c0")]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id < 0"), "").count() == 0
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(6)
     docs = documents(spark, ["w " * rng.randint(1, 60) for _ in range(900)])
