@@ -25,10 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``."""
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Different texts under one ``doc_id`` are documents of their own; rows that repeat both are one.
+    """
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MOST_BITS)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_kept"))
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_kept"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
