@@ -126,3 +126,16 @@ def running_max_before(
     d = d.join(summary, part, "left")
     d = d.withColumn(out, F.greatest(F.col("_max_local"), F.col("_max_chunks")))
     return d.select(*df.columns, out)
+
+
+def place_in_series(df: DataFrame, keys: Sequence[str], order: str, chunk: Column | None = None, out: str = "place") -> DataFrame:
+    """Add ``out``: how many of the key's rows come earlier by ``order``, so places run from 0."""
+    keys = list(keys)
+    part = keys + [_CHUNK]
+    d = df.withColumn(_CHUNK, chunk if chunk is not None else day_chunk(F.col(order)))
+    before = Window.partitionBy(*keys).orderBy(F.col(_CHUNK).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
+    shifts = sizes.select(*part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift"))
+    local = F.row_number().over(Window.partitionBy(*part).orderBy(F.col(order).asc())) - 1
+    d = d.withColumn("_local", local).join(shifts, part)
+    return d.select(*df.columns, (F.col("_shift") + F.col("_local")).alias(out))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators import config as cfg
-from pvsweep.operators import distribution, irradiance, masks, performance, quality, repair, ridge, timeaxis, zones
+from pvsweep.operators import distribution, holdout, irradiance, legacy_quality, masks, performance, quality, repair, ridge, timeaxis, zones
 from pvsweep.operators.interpolate import interpolate_to_grid as _interpolate
 from pvsweep.operators.weather import resample_mean as _resample_mean
 from pvsweep.plans.fleet import Fleet, align_weather as _align, weather_daytime
@@ -349,6 +349,25 @@ def quality_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_grade(_summary(Fleet(spark, data_dir)))
 
 
+def legacy_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    t = f.tables
+    missing = stage(quality.missing_cells(f.day_rows, "missing_before"), "missing_before")
+    return legacy_quality.legacy_quality(
+        quality.data_points(t.inverter_readings, t.array_inputs),
+        missing,
+        quality.outlier_rate(f.day_rows, f.masked),
+        legacy_quality.missing_after(f.day_rows, f.aligned, missing),
+        f.weather,
+        f.sites,
+    )
+
+
+def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = stage(holdout.hide_readings(Fleet(spark, data_dir).aligned), "hidden_readings")
+    return holdout.imputation_errors(rows)
+
+
 # Performance ----------------------------------------------------------------------------
 def _energy(f: Fleet) -> DataFrame:
     return performance.energy_rows(f.cleaned, f.aligned, f.tables.array_inputs, f.sites)

@@ -526,8 +526,12 @@ FROM filled"""
 
 WEATHER_MISSING_SQL = f"""WITH {_WEATHER},
 d AS (
-  SELECT w.*, ai.irradiance_column, ai.temperature_column, ai.modtemperature_column
-  FROM weather w JOIN array_inputs ai ON ai.site_id = w.site_id AND ai.ag_level_2 = w.inverter AND ai.ag_level_1 = w.mppt
+  SELECT w.*, m.irradiance_column, m.temperature_column, m.modtemperature_column
+  FROM weather w JOIN (
+    SELECT site_id, max(irradiance_column) AS irradiance_column, max(temperature_column) AS temperature_column,
+      max(modtemperature_column) AS modtemperature_column
+    FROM array_inputs GROUP BY site_id
+  ) m USING (site_id)
   WHERE hour(w.ts) * 3600 + minute(w.ts) * 60 + second(w.ts) BETWEEN 6 * 3600 AND 20 * 3600
 ),
 l AS (
