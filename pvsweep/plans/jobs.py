@@ -6,8 +6,6 @@ from :class:`~pvsweep.plans.fleet.Fleet` and returns the lazily planned result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,9 @@ from pvsweep.plans.fleet import Fleet, align_weather as _align, weather_daytime
 from pvsweep.sources import weather_sheets
 from pvsweep.sources.storage import stage, table_path
 from pvsweep.sources.tables import read_table
-from pvsweep.streaming.arrivals import arrival_stream, run_incremental, stage_arrivals
+from pvsweep.streaming.arrivals import arrival_stream, run_incremental, stage_new_arrivals
 from pvsweep.streaming.hourly_quality import hourly_counts, hourly_view
-from pvsweep.streaming.repair_stream import repaired_view, stream_repair
+from pvsweep.streaming.repair_stream import repaired_table, stream_repair
 
 KEY_TS = INPUT_KEY + ["ts"]
 
@@ -407,23 +405,31 @@ def weather_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Streams --------------------------------------------------------------------------------
-def _replay(spark: SparkSession, data_dir: str, name: str):
-    """Stage the readings as arrival days in a new run folder and open a stream over them."""
-    run = f"{table_path(spark, name, data_dir)}/run-{uuid.uuid4().hex[:8]}"
-    f = Fleet(spark, data_dir)
-    stage_arrivals(f.tables.inverter_readings, f"{run}/arrivals")
-    return f, arrival_stream(spark, f"{run}/arrivals"), run
+def _arrivals(f: Fleet) -> DataFrame:
+    """A stream over the fleet's readings as they arrived; readings that are new since the last call come last."""
+    path = table_path(f.spark, "arrivals", f.data_dir)
+    stage_new_arrivals(f.tables.inverter_readings, path)
+    return arrival_stream(f.spark, path)
 
 
 def stream_repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the readings as an arrival stream and return the maintained de-duplicated table."""
-    f, stream, run = _replay(spark, data_dir, "stream_repair")
-    stream_repair(spark, stream, f.sites, f"{run}/table", f"{run}/checkpoint")
-    return repaired_view(spark, f"{run}/table")
+    """Bring the de-duplicated table up to date with all readings that have arrived, and return it.
+
+    The table and the stream's checkpoint last: a call after a stop, or after new readings came,
+    goes on where the last one ended.
+    """
+    f = Fleet(spark, data_dir)
+    path = table_path(spark, "stream_repair", data_dir)
+    table = repaired_table(spark, f"{path}/table")
+    stream_repair(_arrivals(f), f.sites, table, f"{path}/checkpoint")
+    return table.read()
 
 
 def hourly_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the readings as an arrival stream and return the maintained hourly counts."""
-    _, stream, run = _replay(spark, data_dir, "hourly_quality")
-    run_incremental(stream, hourly_counts, f"{run}/table", f"{run}/checkpoint")
-    return hourly_view(spark, f"{run}/table")
+    """Bring the hourly counts up to date with all readings that have arrived, and return them.
+
+    Goes on from its own checkpoint, as :func:`stream_repair_readings` does.
+    """
+    path = table_path(spark, "hourly_quality", data_dir)
+    run_incremental(_arrivals(Fleet(spark, data_dir)), hourly_counts, f"{path}/table", f"{path}/checkpoint")
+    return hourly_view(spark, f"{path}/table")

@@ -49,3 +49,11 @@ def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Lasting location of table ``name`` for the fleet read from ``data_dir``: the same in every run."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/pvsweep/{digest}/{name}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files and folders directly in ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [name for name in names if not name.startswith(("_", "."))]

@@ -5,21 +5,23 @@ arrival time inside; a file stream over that folder then delivers them day by da
 live logger feed would. Incremental jobs write each micro-batch's partial result to its
 own ``batch_id`` folder with ``foreachBatch``: a batch replayed after a restart overwrites
 its own folder, so nothing is lost or doubled, and the source offsets live in the query's
-checkpoint. Reading the table combines the partial results, which keeps any lateness
-exact without holding per-key state in executor memory.
+checkpoint. Results are combined in storage, which keeps any lateness exact without holding
+per-key state in executor memory.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvsweep.functions import timecol
+from pvsweep.sources.storage import list_names
 
-FILES_PER_TRIGGER = 4
+FILES_PER_TRIGGER = 32
 
 
 def stage_arrivals(readings: DataFrame, path: str) -> None:
@@ -52,21 +54,36 @@ def arrival_stream(spark: SparkSession, path: str, files_per_trigger: int = FILE
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
+def stage_new_arrivals(readings: DataFrame, path: str) -> None:
+    """Add to the arrivals at ``path`` those ``readings`` that are not there yet, however late they come."""
+    if list_names(readings.sparkSession, path):
+        known = readings.sparkSession.read.parquet(path).select("site_id", "row_seq")
+        readings = readings.join(known, ["site_id", "row_seq"], "left_anti").select(*readings.columns)
+    if not readings.isEmpty():
+        stage_arrivals(readings, f"{path}/upload={uuid.uuid4().hex}")
+
+
 def run_incremental(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
     out_path: str,
     checkpoint: str,
 ) -> None:
-    """Apply ``partial`` to every micro-batch and store its result under ``batch_id=<n>``.
-
-    Runs until all currently available input is processed (``availableNow``); a later call
-    with the same checkpoint resumes after the last committed batch.
-    """
+    """Apply ``partial`` to every micro-batch and store its result under ``batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
+    run_batches(stream, write_batch, checkpoint)
+
+
+def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass every micro-batch and its number to ``write_batch``.
+
+    Runs until all currently available input is processed (``availableNow``); a later call
+    with the same checkpoint resumes after the last committed batch. A batch that was cut off is
+    passed again under its number.
+    """
     q = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)

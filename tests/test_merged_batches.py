@@ -1,20 +1,88 @@
-"""Keyed tables merged from daily batches."""
+"""Keyed tables merged from batches, and the jobs that maintain them."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.sources.sinks import merge_batches, read_merged
+from pvsweep.plans import jobs, sanitize
+from pvsweep.sources.keyed_table import KeyedTable
+
+SCHEMA = "id long, ts timestamp_ntz, row_seq long, v double"
+
+
+def batch(spark, rows):
+    return spark.createDataFrame([(i, day, seq, v) for i, day, seq, v in rows], "id long, ts string, row_seq long, v double").withColumn(
+        "ts", F.col("ts").cast("timestamp_ntz")
+    )
+
+
+def content(table):
+    return sorted((r.id, r.ts.day, r.row_seq, r.v) for r in table.read().collect())
+
+
+def test_the_smallest_number_wins_whatever_the_order(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "ts"])
+    assert content(table) == [] and table.applied() == set()
+    first = batch(spark, [(1, "2024-03-01", 5, 1.0), (1, "2024-03-01", 7, 2.0), (2, "2024-03-02", 6, None)])
+    second = batch(spark, [(1, "2024-03-01", 3, None), (2, "2024-03-02", 9, 4.0), (3, "2024-03-03", 1, 5.0)])
+    table.merge(first, ["a"])
+    assert content(table) == [(1, 1, 5, 1.0), (2, 2, 6, None)]
+    table.merge(second, ["b"])
+    merged = [(1, 1, 3, None), (2, 2, 6, None), (3, 3, 1, 5.0)]
+    assert content(table) == merged and table.applied() == {"a", "b"}
+    table.merge(first, ["a"])
+    assert content(table) == merged
+    assert len(table.replaced()) == 4 and table.read().count() == 3
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "ts"])
+    table.merge(batch(spark, [(1, "2024-03-01", 5, 1.0)]), ["a"])
+    write = table._write
+
+    def stop(rows, folder):
+        days = write(rows, folder)
+        if folder.endswith("merged"):
+            raise RuntimeError("stopped")
+        return days
+
+    monkeypatch.setattr(table, "_write", stop)
+    with pytest.raises(RuntimeError):
+        table.merge(batch(spark, [(1, "2024-03-01", 2, 9.0)]), ["b"])
+    assert content(table) == [(1, 1, 5, 1.0)] and table.applied() == {"a"}
 
 
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
-    rows = spark.range(200_000).select("id", F.col("id").alias("row_seq"), F.rand(1).alias("v"), F.lit("2024-03-01").alias("batch"))
+    day = F.lit("2024-03-01").cast("timestamp_ntz").alias("ts")
+    rows = spark.range(200_000).select("id", day, F.col("id").alias("row_seq"), F.rand(1).alias("v"))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "ts"])
     spark.conf.set(size, "256k")
     try:
-        merge_batches(rows, ["id"], "batch", str(tmp_path / "table"))
+        table.merge(rows, ["a"])
     finally:
         spark.conf.set(size, before)
-    assert len(list((tmp_path / "table/batch=2024-03-01").glob("*.parquet"))) > 1
-    assert read_merged(spark, str(tmp_path / "table"), ["id"], ["id", "row_seq", "v"]).count() == 200_000
+    assert len(list(tmp_path.glob("merge-*/new/key_day=2024-03-01/*.parquet"))) > 1
+    assert table.read().count() == 200_000
+
+
+@pytest.mark.parametrize("job", [jobs.stream_repair_readings, jobs.hourly_quality_stream, sanitize.upsert_repaired_readings])
+def test_jobs_go_on_where_they_stopped(spark, sf_small, tmp_path, job):
+    """A fleet whose readings come in two parts gives the same table as one that has them all."""
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    readings = spark.read.parquet(f"{sf_small}/inverter_readings.parquet")
+    plants = spark.read.parquet(f"{sf_small}/plants.parquet")
+    for folder in (whole, parts):
+        plants.write.parquet(f"{folder}/plants.parquet")
+        for name in ("array_inputs", "weather_log", "tmy_lines", "zone_polygons"):
+            spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    readings.write.parquet(f"{whole}/inverter_readings.parquet")
+    late = F.xxhash64("site_id", "row_seq") % 3 == 0
+    readings.where(~late).write.parquet(f"{parts}/inverter_readings.parquet")
+    job(spark, parts)
+    readings.where(late).write.mode("append").parquet(f"{parts}/inverter_readings.parquet")
+    expected = sorted(map(str, job(spark, whole).collect()))
+    assert sorted(map(str, job(spark, parts).collect())) == expected
+    assert sorted(map(str, job(spark, parts).collect())) == expected
