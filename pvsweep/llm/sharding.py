@@ -2,8 +2,8 @@
 
 Records are ordered by a hash of their text, so equal texts lie together and any other order of
 the corpus is broken up. A sample in which large records are likelier gives quantile boundaries
-for many narrow ranges. The exact bytes of each range are then counted, ranges that are overfull
-because one text repeats very often are subdivided, and shards take neighbouring ranges in turn.
+for many narrow ranges. Texts that overfill a range, by their length or their many copies, are taken
+out of it and subdivided. Shards first take these whole, and then neighbouring ranges in turn.
 """
 
 from __future__ import annotations
@@ -41,13 +41,38 @@ def range_boundaries(keyed: DataFrame, ranges: int, total: int) -> np.ndarray:
     return np.unique(sample["key"].to_numpy()[np.minimum(at, len(sample) - 1)])
 
 
+def fill_shards(blocks: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """``blocks`` with the ``shard`` of each and the ``first_slot`` of its rows there.
+
+    A block is a piece of a range of texts or, if ``large``, of all copies of one text. Largest
+    first, the copies of one text go together to the shard with the most room; only if there is none
+    that holds them are their pieces dealt out. Then neighbouring blocks fill what room is left.
+    """
+    blocks = blocks.sort_values(["large", "block", "piece"], ignore_index=True)
+    sizes = blocks["bytes"].to_numpy()
+    room = np.full(shards, sizes.sum() / shards)
+    shard = np.full(len(blocks), -1)
+    texts = [at for (large, _), at in blocks.groupby(["large", "block"]).indices.items() if large]
+    for at in sorted(texts, key=lambda at: -sizes[at].sum()):
+        most = room.argmax()
+        if sizes[at].sum() <= room[most]:
+            shard[at] = most
+            room[most] -= sizes[at].sum()
+    rest = np.flatnonzero(shard < 0)
+    middle = sizes[rest].cumsum() - sizes[rest] / 2
+    shard[rest] = np.minimum(np.searchsorted(room.cumsum(), middle), shards - 1)
+    blocks["shard"] = shard.astype(np.int32)
+    blocks["first_slot"] = blocks.groupby("shard")["rows"].cumsum() - blocks["rows"]
+    return blocks
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot``: the shard of every record and its place there.
 
     Sizes are UTF-8 bytes of the text plus eight. Shards are numbered from 0 and near equal in
     bytes; slots run from 0 without gaps. Null text counts as no bytes. Equal texts share a shard
-    unless their range had to be subdivided. Repeated rows keep a slot each. Fewer records than
-    shards leave some shards empty, and an empty table gives an empty result.
+    unless all their copies together are too large for the room in any. Repeated rows keep a slot
+    each. Fewer records than shards leave some shards empty, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = stage(
@@ -65,28 +90,28 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     def place(keys: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for k in keys:
-            yield pd.Series(np.searchsorted(bounds, k.to_numpy(), side="left").astype(np.int32))
+            yield pd.Series(np.searchsorted(bounds, k.to_numpy(), side="left"))
 
-    placed = keyed.withColumn("range", F.pandas_udf(place, "int")("key"))
-    full = placed.groupBy("range").agg(F.sum("size").alias("range_bytes"))
+    # Texts whose copies overfill a range: at most half as many as there are ranges.
     even = max(total / ranges, 1.0)
-    parts = F.ceil(F.col("range_bytes") / F.lit(2 * even))
-    divided = stage(
-        placed.join(full, "range").withColumn(
-            "part", F.when(parts > 1, F.floor(uniform(F.col("doc_id"), F.lit("part")) * parts)).otherwise(0).cast("int")
-        ).drop("range_bytes"),
-        "ranges",
+    overfull = keyed.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * even)
+    overfull = stage(overfull.select("key", F.ceil(F.col("bytes") / even).alias("pieces")), "large_texts")
+    placed = keyed.withColumn("range", F.pandas_udf(place, "long")("key")).join(F.broadcast(overfull), "key", "left")
+    large = F.col("pieces").isNotNull()
+    piece = F.when(large, F.floor(uniform(F.col("doc_id"), F.lit("piece")) * F.col("pieces"))).otherwise(0).cast("int")
+    dealt = placed.select(
+        "doc_id", "size", "text_crc32", "key", large.alias("large"), F.when(large, F.col("key")).otherwise(F.col("range")).alias("block"), piece.alias("piece")
     )
-    # One row per range: a few thousand, whatever the size of the corpus.
-    sums = divided.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    order = Window.orderBy("range", "part")
-    middle = F.sum("bytes").over(order) - F.col("bytes") / 2
-    cut = sums.withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / F.lit(max(total, 1)))).cast("int"))
-    earlier = Window.partitionBy("shard").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    cut = cut.select("range", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_slot"))
-    within = Window.partitionBy("range", "part").orderBy("key", "doc_id")
-    return divided.withColumn("place", F.row_number().over(within) - 1).join(cut, ["range", "part"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place")).cast("long").alias("slot")
+    dealt = stage(dealt, "blocks")
+    names = ["large", "block", "piece"]
+    # A row per block: a few thousand, whatever the size of the corpus.
+    sums = dealt.groupBy(*names).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).toPandas()
+    if sums.empty:
+        return dealt.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+    cut = docs.sparkSession.createDataFrame(fill_shards(sums, shards)[[*names, "shard", "first_slot"]], "large boolean, block long, piece int, shard int, first_slot long")
+    within = Window.partitionBy(*names).orderBy("key", "doc_id")
+    return dealt.withColumn("place", F.row_number().over(within) - 1).join(F.broadcast(cut), names).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place")).alias("slot")
     )
 
 

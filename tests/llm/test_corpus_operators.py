@@ -200,6 +200,21 @@ def test_shards_are_even_even_with_one_hot_text(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in placed.groupby("shard")["slot"])
 
 
+def test_equal_texts_share_a_shard_unless_they_overfill_it(spark):
+    rng = random.Random(12)
+    new = lambda n: "".join(rng.choices("abc ", k=n))
+    texts = [new(rng.randint(0, 300)) for _ in range(3000)]
+    texts += [new(rng.choice([200, 9000])) for _ in range(20)] * 2 + [new(100)] * 1800  # pairs, and one text of over a third
+    rng.shuffle(texts)
+    placed = sharding.assign_shards(documents(spark, texts), 8).toPandas()
+    hot = Counter(texts).most_common(1)[0][0]
+    shards = placed.assign(text=placed["doc_id"].map(dict(enumerate(texts)))).groupby("text")["shard"].nunique()
+    assert shards.drop(hot).max() == 1 and shards[hot] > 1
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.02 * sizes.mean() and sizes.min() > 0.98 * sizes.mean()
+    assert all(sorted(s) == list(range(len(s))) for _, s in placed.groupby("shard")["slot"])
+
+
 def test_toxicity_reaches_misspelt_words(spark):
     rng = random.Random(8)
     clean, foul = "table river window garden letter morning".split(), "grobnak grobnaks".split()  # invented insults
