@@ -28,7 +28,6 @@ ANCHORS = (
     "el los se del y por las con una no su para es lo al"
 ).split()
 CHAIN = 3  # content words in a signature
-LEAST = 0.05  # likeness below which two texts count as unlike, with likeness 0
 TOKEN = r"[\p{L}\p{N}]++"
 
 
@@ -77,18 +76,21 @@ def fingerprint(spots: Column) -> Column:
     return F.md5(F.array_join(spots.cast("array<string>"), " "))
 
 
-def length_partition(spots: Column, least: float = LEAST) -> Column:
+def length_partition(spots: Column, least: float) -> Column:
     """Number of the length partition: lengths in partitions two or more apart differ by more than ``1 / least``."""
     return F.floor(F.log(F.greatest(F.size(spots), F.lit(1)).cast("double")) / F.lit(-math.log(least)))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
-    """Jaccard likeness of two sets of signatures, or 0 where it is below ``least``.
+def likeness(a: Column, b: Column, least: float | None = None) -> Column:
+    """Jaccard likeness of two sets of signatures.
 
-    Sets of distant length partitions, and sets whose lengths alone rule out ``least``, are not
-    compared. Two empty sets are alike, an empty and another one are not.
+    With ``least``, a likeness below it is given as 0, and sets of distant length partitions or whose
+    lengths alone rule it out are not compared. Two empty sets are alike, an empty and another one
+    are not.
     """
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    apart = (F.abs(length_partition(a, least) - length_partition(b, least)) > 1) | (small < large * least)
     exact = let(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
-    return F.when(large == 0, 1.0).when(apart, 0.0).otherwise(F.when(exact >= least, exact).otherwise(0.0))
+    if least is not None:
+        apart = (F.abs(length_partition(a, least) - length_partition(b, least)) > 1) | (small < large * least)
+        exact = F.when(apart, 0.0).otherwise(F.when(exact >= least, exact).otherwise(0.0))
+    return F.when(large == 0, 1.0).otherwise(exact)

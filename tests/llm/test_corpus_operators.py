@@ -84,8 +84,11 @@ def test_texts_without_common_words_count_as_a_whole(spark):
 def test_likeness_is_jaccard_unless_lengths_rule_it_out(spark):
     a, b = F.array(*map(F.lit, range(10))), F.array(*map(F.lit, range(5, 15)))
     none, long = F.array().cast("array<int>"), F.sequence(F.lit(0), F.lit(999))
-    row = spark.range(1).select(*[spotsigs.likeness(*p) for p in ((a, a), (a, b), (none, none), (none, a), (a, long))]).first()
+    pairs = ((a, a), (a, b), (none, none), (none, a), (a, long))
+    row = spark.range(1).select(*[spotsigs.likeness(*p, least=0.05) for p in pairs]).first()
     assert list(row) == [1.0, pytest.approx(1 / 3), 1.0, 0.0, 0.0]
+    row = spark.range(1).select(*[spotsigs.likeness(*p) for p in pairs]).first()
+    assert list(row) == [1.0, pytest.approx(1 / 3), 1.0, 0.0, 0.01]
 
 
 def test_vectors_agree_with_brute_force(spark):
