@@ -2,7 +2,8 @@
 GHI decomposition, module and ambient temperature, and the daylight filter.
 
 Sun position depends only on the plant and the instant, so it is computed once per
-``(site_id, ts)`` and only then joined to the plant's inputs.
+``(site_id, ts)`` and only then joined to the plant's inputs. ``times`` holds each of a plant's
+times once.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def with_sun(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def solar_position(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zenith, apparent zenith and azimuth per distinct ``(site_id, ts)``."""
-    return with_sun(times.select("site_id", "ts").distinct(), sites, zones).select(
+    """Zenith, apparent zenith and azimuth per ``(site_id, ts)``."""
+    return with_sun(times, sites, zones).select(
         "site_id", "ts", "zenith", "apparent_zenith", "azimuth"
     )
 
@@ -44,8 +45,8 @@ def with_clearsky(sun: DataFrame) -> DataFrame:
 
 
 def clearsky_horizontal(times: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
-    """Clear-sky GHI, DNI and DHI per distinct ``(site_id, ts)``."""
-    return with_clearsky(with_sun(times.select("site_id", "ts").distinct(), sites, zones)).select(
+    """Clear-sky GHI, DNI and DHI per ``(site_id, ts)``."""
+    return with_clearsky(with_sun(times, sites, zones)).select(
         "site_id", "ts", "cs_ghi", "cs_dni", "cs_dhi"
     )
 
@@ -56,16 +57,16 @@ def _cs_poa(tilt: str = "surface_tilt", azimuth: str = "surface_azimuth") -> F.C
     )
 
 
-def clearsky_poa(rows: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Clear-sky irradiance transposed onto each input's plane, per input row."""
-    cs = with_clearsky(with_sun(rows.select("site_id", "ts").distinct(), sites, zones))
+def clearsky_poa(times: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Clear-sky irradiance transposed onto the plane of every input of the plant, at every time."""
+    cs = with_clearsky(with_sun(times, sites, zones))
     planes = inputs.select(*INPUT_KEY, "surface_tilt", "surface_azimuth")
-    return rows.select(*KEY_TS).join(planes, INPUT_KEY).join(cs, ["site_id", "ts"]).select(*KEY_TS, _cs_poa().alias("cs_g"))
+    return cs.join(planes, "site_id").select(*KEY_TS, _cs_poa().alias("cs_g"))
 
 
 def clearsky_plane(times: DataFrame, sites: DataFrame, zones: DataFrame, tilt: float, azimuth: float) -> DataFrame:
-    """Clear-sky irradiance on one given plane per distinct ``(site_id, ts)``, whatever planes the inputs have."""
-    cs = with_clearsky(with_sun(times.select("site_id", "ts").distinct(), sites, zones))
+    """Clear-sky irradiance on one given plane per ``(site_id, ts)``, whatever planes the inputs have."""
+    cs = with_clearsky(with_sun(times, sites, zones))
     plane = cs.withColumns({"surface_tilt": F.lit(float(tilt)), "surface_azimuth": F.lit(float(azimuth))})
     return plane.select("site_id", "ts", _cs_poa().alias("csky_gpoa"))
 
@@ -76,7 +77,7 @@ def daytime_times(times: DataFrame, sites: DataFrame, inputs: DataFrame, zones:
     Inputs sharing a plane give the same value, so the maximum is taken over each plant's
     distinct (tilt, azimuth) pairs.
     """
-    cs = with_clearsky(with_sun(times.select("site_id", "ts").distinct(), sites, zones))
+    cs = with_clearsky(with_sun(times, sites, zones))
     planes = inputs.select("site_id", "surface_tilt", "surface_azimuth").distinct()
     return (
         cs.join(planes, "site_id")
@@ -101,8 +102,8 @@ def first_inputs(inputs: DataFrame) -> DataFrame:
 def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
     """Erbs split of measured GHI at GHI plants; the plant's GHI is that of its first input.
 
-    Every input of a plant has a row at every weather time, so the plant's first input is
-    chosen once from the input table and the weather rows are filtered by a join to it.
+    ``filled_weather`` needs rows of that input only. It has one at every weather time, so it is
+    chosen from the input table and the weather rows are filtered by a join to it.
     """
     ghi_sites = sites.where(F.col("irradiance_type") == "GHI").select("site_id")
     w = filled_weather.join(ghi_sites, "site_id", "left_semi")
@@ -111,20 +112,6 @@ def decompose_ghi(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame
     return s.select("site_id", "ts", "ghi", "dni", "dhi", "apparent_zenith", "azimuth")
 
 
-def operational_irradiance(filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Plane-of-array ``g`` per input: transposed from GHI at GHI plants, passed through at POA plants."""
-    parts = decompose_ghi(filled_weather, sites, inputs, zones)
-    kinds = sites.select("site_id", "irradiance_type")
-    planes = inputs.select(*INPUT_KEY, "surface_tilt", "surface_azimuth")
-    d = filled_weather.select(*KEY_TS, "g").join(kinds, "site_id").join(planes, INPUT_KEY, "left")
-    d = d.join(parts, ["site_id", "ts"], "left")
-    poa = solar.isotropic_poa(
-        F.col("ghi"), F.col("dni"), F.col("dhi"), F.col("apparent_zenith"), F.col("azimuth"), F.col("surface_tilt"), F.col("surface_azimuth")
-    )
-    g = F.when(F.col("irradiance_type") == "GHI", poa).otherwise(F.col("g"))
-    return d.select(*KEY_TS, g.alias("g"))
-
-
 def parse_tmy_files(tmy_lines: DataFrame) -> DataFrame:
     """Hourly air temperature from raw TMY text: data lines after the ``time(UTC)`` header.
 
@@ -151,53 +138,14 @@ def parse_tmy_files(tmy_lines: DataFrame) -> DataFrame:
     return first.select("site_id", "month", "day", "hour", "source_year", "t2m")
 
 
-def ambient_from_tmy(filled_weather: DataFrame, inputs: DataFrame, zones: DataFrame, tmy: DataFrame) -> DataFrame:
-    """``t_amb`` per weather row: the filled sensor value where mapped, else the TMY hour's ``T2m``.
-
-    The lookup is an equi join on UTC (month, day, hour); 29 February uses 28 February 23:00.
-    """
-    mapping = inputs.select(*INPUT_KEY, "temperature_column")
-    d = filled_weather.select(*KEY_TS, "t_amb").join(mapping, INPUT_KEY, "left").join(zones, "site_id", "left")
-    utc = timecol.local_to_utc(F.col("ts"), F.col("zone"))
-    leap = (F.month(utc) == 2) & (F.dayofmonth(utc) == 29)
-    d = d.withColumns(
-        {
-            "month": F.month(utc),
-            "day": F.when(leap, F.lit(28)).otherwise(F.dayofmonth(utc)),
-            "hour": F.when(leap, F.lit(23)).otherwise(F.hour(utc)),
-        }
-    )
-    d = d.join(tmy.select("site_id", "month", "day", "hour", "t2m"), ["site_id", "month", "day", "hour"], "left")
-    t_amb = F.when(F.col("temperature_column").isNotNull(), F.col("t_amb")).otherwise(F.col("t2m"))
-    return d.select(*KEY_TS, t_amb.alias("t_amb"))
-
-
-def module_temperature(
-    operational: DataFrame, filled_weather: DataFrame, ambient: DataFrame, inputs: DataFrame
-) -> DataFrame:
-    """Measured module temperature where mapped, else ``g·exp(−3.56) + t_amb``."""
-    mapping = inputs.select(*INPUT_KEY, "modtemperature_column")
-    d = (
-        operational.select(*KEY_TS, "g")
-        .join(filled_weather.select(*KEY_TS, "t_mod"), KEY_TS, "left")
-        .join(ambient.select(*KEY_TS, "t_amb"), KEY_TS, "left")
-        .join(mapping, INPUT_KEY, "left")
-    )
-    t_mod = F.when(F.col("modtemperature_column").isNotNull(), F.col("t_mod")).otherwise(
-        solar.sapm_module_temperature(F.col("g"), F.col("t_amb"))
-    )
-    return d.select(*KEY_TS, t_mod.alias("t_mod"))
-
-
 def enrich_weather(
     filled_weather: DataFrame, sites: DataFrame, inputs: DataFrame, zones: DataFrame, tmy: DataFrame
 ) -> DataFrame:
     """Plane irradiance ``g``, ambient ``t_amb`` and module ``t_mod`` per filled weather row, in one pass.
 
-    The same rules as :func:`operational_irradiance`, :func:`ambient_from_tmy` and
-    :func:`module_temperature`, evaluated side by side on each row: the row is joined once
-    to its plant's GHI split (per plant and time) and once to its TMY hour, instead of
-    joining three per-input tables back together.
+    ``g`` is transposed from GHI at GHI plants and passed through at POA plants. ``t_amb`` is the
+    filled sensor value where mapped, else the TMY hour's ``T2m``; 29 February uses 28 February
+    23:00. ``t_mod`` is measured where mapped, else ``g·exp(−3.56) + t_amb``.
     """
     parts = decompose_ghi(filled_weather, sites, inputs, zones)
     kinds = sites.select("site_id", "irradiance_type")

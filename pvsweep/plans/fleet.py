@@ -11,14 +11,17 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators.config import input_keys, plant_logs_power, site_config
+from pvsweep.operators.grid import step_grid
 from pvsweep.operators.irradiance import daytime_times, drop_night, enrich_weather, parse_tmy_files
 from pvsweep.operators.masks import input_limits, mask_current_and_voltage, mask_irradiance
 from pvsweep.operators.repair import derive_power, repaired_without_power
 from pvsweep.operators.ridge import impute
-from pvsweep.operators.timeaxis import drop_stray, snapped_readings
+from pvsweep.operators.shared_series import PLANE, SENSORS, copy_to_inputs, first_alike, only_first
+from pvsweep.operators.timeaxis import drop_stray, plant_spans, snapped_readings
 from pvsweep.operators.weather import fill_forward_backward, resample_mean
 from pvsweep.operators.zones import plant_zones
 from pvsweep.sources.storage import stage
@@ -75,10 +78,19 @@ class Fleet:
         """Repaired readings, stored."""
         return stage(self.repaired_plan(), "repaired_readings")
 
+    @cached_property
+    def times(self) -> DataFrame:
+        """Every step ``(site_id, ts)`` of the repaired grid once, made from the plants' spans."""
+        return self._steps(plant_spans(self.snapped), "inv_step_min")
+
+    def _steps(self, spans: DataFrame, step: str) -> DataFrame:
+        plants = self.inputs.select("site_id").distinct()  # a plant without inputs has no grid
+        return step_grid(spans.join(plants, "site_id", "left_semi"), ["site_id"], "start", "end", step).select("site_id", "ts")
+
     @cached_property
     def daytime(self) -> DataFrame:
         """Daytime ``(site_id, ts)`` of the repaired grid."""
-        return daytime_times(self.repaired.select("site_id", "ts"), self.sites, self.inputs, self.zones)
+        return daytime_times(self.times, self.sites, self.inputs, self.zones)
 
     @cached_property
     def day_rows(self) -> DataFrame:
@@ -96,13 +108,42 @@ class Fleet:
         """Weather sheet data rows with their parsed local time (stored: parsed once)."""
         return stage(parse_timestamps(self.tables.weather_log, self.sites), "weather_rows")
 
-    def weather_plan(self) -> DataFrame:
-        return ingest_weather_sheets(self.weather_rows, self.inputs).select(*WEATHER_COLUMNS)
+    @cached_property
+    def same_sensors(self) -> DataFrame:
+        """Every input with the first input of its plant that reads the same weather sensors."""
+        return first_alike(self.inputs, SENSORS)
+
+    @cached_property
+    def same_weather(self) -> DataFrame:
+        """Every input with the first input of its plant that has the same sensors and the same plane irradiance.
+
+        The plane makes a difference only where the plant measures horizontal irradiance.
+        """
+        horizontal = self.sites.select("site_id", (F.col("irradiance_type") == "GHI").alias("_turned"))
+        planes = self.inputs.join(horizontal, "site_id", "left").withColumns({c: F.when(F.col("_turned"), F.col(c)) for c in PLANE})
+        return first_alike(planes, SENSORS + PLANE)
+
+    @cached_property
+    def sensor_weather(self) -> DataFrame:
+        """Ingested weather (unfilled) once per set of sensors, stored."""
+        inputs = only_first(self.inputs, self.same_sensors)
+        return stage(ingest_weather_sheets(self.weather_rows, inputs).select(*WEATHER_COLUMNS), "weather")
+
+    @cached_property
+    def sensor_weather_filled(self) -> DataFrame:
+        """Gap-filled weather once per set of sensors, stored."""
+        return stage(fill_forward_backward(self.sensor_weather), "weather_filled")
 
     @cached_property
     def weather(self) -> DataFrame:
-        """Ingested weather per input (unfilled), stored."""
-        return stage(self.weather_plan(), "weather")
+        """Ingested weather per input (unfilled)."""
+        return copy_to_inputs(self.sensor_weather, self.same_sensors)
+
+    @cached_property
+    def weather_times(self) -> DataFrame:
+        """Every step ``(site_id, ts)`` of the weather grid once."""
+        spans = self.sensor_weather.groupBy("site_id").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+        return self._steps(spans.join(self.sites.select("site_id", "met_step_min"), "site_id"), "met_step_min")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -111,8 +152,8 @@ class Fleet:
 
     @cached_property
     def weather_filled(self) -> DataFrame:
-        """Gap-filled weather per input (stored: several stages read it)."""
-        return stage(fill_forward_backward(self.weather), "weather_filled")
+        """Gap-filled weather per input."""
+        return copy_to_inputs(self.sensor_weather_filled, self.same_sensors)
 
     @cached_property
     def weather_masked(self) -> DataFrame:
@@ -122,10 +163,17 @@ class Fleet:
     def tmy(self) -> DataFrame:
         return parse_tmy_files(self.tables.tmy_lines)
 
+    @cached_property
+    def plane_weather(self) -> DataFrame:
+        """Plane irradiance, ambient and module temperature per filled weather row, once per sensors and plane (stored)."""
+        carriers = only_first(self.same_sensors, self.same_weather)
+        filled = copy_to_inputs(self.sensor_weather_filled, carriers)
+        return stage(enrich_weather(filled, self.sites, self.inputs, self.zones, self.tmy), "weather_enriched")
+
     @cached_property
     def enriched(self) -> DataFrame:
-        """Plane irradiance, ambient and module temperature per filled weather row (stored)."""
-        return stage(enrich_weather(self.weather_filled, self.sites, self.inputs, self.zones, self.tmy), "weather_enriched")
+        """Plane irradiance, ambient and module temperature per input and filled weather row."""
+        return copy_to_inputs(self.plane_weather, self.same_weather)
 
     @cached_property
     def ambient(self) -> DataFrame:
@@ -140,10 +188,13 @@ class Fleet:
         return self.enriched.select(*KEY_TS, "t_mod")
 
     # Imputation -----------------------------------------------------------------------
+    def aligned_plan(self) -> DataFrame:
+        return align_weather(self.masked, self.plane_weather, self.same_weather, self.sites)
+
     @cached_property
     def aligned(self) -> DataFrame:
         """Masked daytime readings with plane irradiance and module temperature on the inverter grid."""
-        return stage(align_weather(self.masked, self.enriched, self.enriched, self.sites), "model_inputs")
+        return stage(self.aligned_plan(), "model_inputs")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -151,23 +202,20 @@ class Fleet:
         return stage(impute(self.masked, self.aligned), "cleaned_readings")
 
 
-def align_weather(masked: DataFrame, operational: DataFrame, module_temp: DataFrame, sites: DataFrame) -> DataFrame:
-    """Attach ``g`` and ``t_mod`` resampled to the inverter step and gap-filled per input.
+def align_weather(masked: DataFrame, weather: DataFrame, alike: DataFrame, sites: DataFrame) -> DataFrame:
+    """Attach ``g`` and ``t_mod`` of ``weather``, resampled to the inverter step and gap-filled.
 
-    A left join on input and time: readings are never dropped or repeated.
+    ``alike`` says whose weather each input has. A left join on input and time: readings are never
+    dropped or repeated.
     """
-    if operational is module_temp:
-        w = operational.select(*KEY_TS, "g", "t_mod")
-    else:
-        w = operational.select(*KEY_TS, "g").join(module_temp.select(*KEY_TS, "t_mod"), KEY_TS, "left")
-    binned = resample_mean(w, sites, ["g", "t_mod"])
-    filled = fill_forward_backward(binned, ["g", "t_mod"])
+    binned = resample_mean(weather.select(*KEY_TS, "g", "t_mod"), sites, ["g", "t_mod"])
+    filled = copy_to_inputs(fill_forward_backward(binned, ["g", "t_mod"]), alike)
     return masked.select(*KEY_TS, "i", "v", "p").join(filled, KEY_TS, "left")
 
 
 def weather_daytime(fleet: Fleet) -> DataFrame:
     """Daytime ``(site_id, ts)`` of the weather grid, by the same clear-sky rule as the readings."""
-    return daytime_times(fleet.weather.select("site_id", "ts"), fleet.sites, fleet.inputs, fleet.zones)
+    return daytime_times(fleet.weather_times, fleet.sites, fleet.inputs, fleet.zones)
 
 
 __all__ = ["Fleet", "align_weather", "weather_daytime"]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators import config as cfg
-from pvsweep.operators import distribution, holdout, irradiance, legacy_quality, masks, performance, quality, repair, ridge, timeaxis, zones
+from pvsweep.operators import distribution, downtime, history, holdout, irradiance, legacy_quality, masks, performance, quality, repair, ridge, timeaxis, trace, zones
 from pvsweep.operators.interpolate import interpolate_to_grid as _interpolate
 from pvsweep.operators.weather import resample_mean as _resample_mean
-from pvsweep.plans.fleet import Fleet, align_weather as _align, weather_daytime
+from pvsweep.plans.fleet import Fleet, weather_daytime
 from pvsweep.sources import weather_sheets
 from pvsweep.sources.storage import stage, table_path
 from pvsweep.sources.tables import read_table
@@ -222,27 +222,27 @@ def ambient_from_tmy(spark: SparkSession, data_dir: str) -> DataFrame:
 # Solar ----------------------------------------------------------------------------------
 def solar_position(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.solar_position(f.repaired, f.sites, f.zones)
+    return irradiance.solar_position(f.times, f.sites, f.zones)
 
 
 def clearsky_horizontal(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.clearsky_horizontal(f.repaired, f.sites, f.zones)
+    return irradiance.clearsky_horizontal(f.times, f.sites, f.zones)
 
 
 def clearsky_poa(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.clearsky_poa(f.repaired, f.sites, f.inputs, f.zones)
+    return irradiance.clearsky_poa(f.times, f.sites, f.inputs, f.zones)
 
 
 def clearsky_given_plane(spark: SparkSession, data_dir: str, surface_tilt: float = 30.0, surface_azimuth: float = 180.0) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.clearsky_plane(f.repaired, f.sites, f.zones, surface_tilt, surface_azimuth)
+    return irradiance.clearsky_plane(f.times, f.sites, f.zones, surface_tilt, surface_azimuth)
 
 
 def decompose_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
-    return irradiance.decompose_ghi(f.weather_filled, f.sites, f.inputs, f.zones).select("site_id", "ts", "ghi", "dni", "dhi")
+    return irradiance.decompose_ghi(f.sensor_weather_filled, f.sites, f.inputs, f.zones).select("site_id", "ts", "ghi", "dni", "dhi")
 
 
 def operational_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +259,7 @@ def drop_night(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Imputation -----------------------------------------------------------------------------
 def align_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Fleet(spark, data_dir)
-    return _align(f.masked, f.enriched, f.enriched, f.sites)
+    return Fleet(spark, data_dir).aligned_plan()
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,6 +403,28 @@ def weather_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.weather_sensor_agreement(weather_sheets.irradiance_sensors(f.weather_rows, f.inputs))
 
 
+def downtime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    expected = downtime.expected_power(f.aligned, f.tables.array_inputs)
+    return downtime.downtime_cost(_ac_rows(f), expected, f.sites, f.tables.plants)
+
+
+def energy_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what every input's days add to its model, and compare each day with the days before it.
+
+    The table of days lasts from call to call.
+    """
+    f = Fleet(spark, data_dir)
+    table = history.day_table(spark, table_path(spark, "day_moments", data_dir))
+    history.add_days(table, history.day_moments(f.aligned_plan()))
+    return history.energy_against_history(table.read(), f.sites)
+
+
+def trace_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Fleet(spark, data_dir)
+    return trace.trace_readings(f.readings, f.sites, f.limits, f.daytime)
+
+
 # Streams --------------------------------------------------------------------------------
 def _arrivals(f: Fleet) -> DataFrame:
     """A stream over the fleet's readings as they arrived; readings that are new since the last call come last."""
