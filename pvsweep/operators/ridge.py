@@ -92,9 +92,13 @@ def fit_models(df: DataFrame, target: str, features: Sequence[str], alpha: float
     Returns the per-input moments with ``w`` (weights on standardised features) and
     ``scale_<f>`` (the deviation used, 1 for a constant feature).
     """
+    return solve_models(feature_moments(df, target, features), features, alpha)
+
+
+def solve_models(m: DataFrame, features: Sequence[str], alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Add ``w`` and ``scale_<f>`` to rows of moments as :func:`feature_moments` gives them."""
     feats = list(features)
     k = len(feats)
-    m = feature_moments(df, target, feats)
 
     def cov(a: int, b: int):
         if a == b:
