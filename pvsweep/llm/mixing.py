@@ -5,7 +5,7 @@ The whole part is taken as is. The fractional parts are rounded in pairs: word m
 random from one document of a pair to the other until one of them is a whole copy or none, and
 the other carries the rest into the next pair. The words taken from a source stay constant all
 the way, so they miss the target by half a document at most, while each document keeps its own
-chance of being taken.
+chance of being taken. Only in a source of few documents do repeated draws shift these chances a little.
 
 Pairs are formed inside leaves of a few thousand documents of one source. Each leaf leaves at
 most one unfinished document; these form the leaves of the next level of a reduction tree.
@@ -26,6 +26,9 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
 LEAF = 4096
+DRAWS = 16  # of a leaf, at most
+NEAR = 0.001  # share of a leaf's words that may stay open without another draw
+TURN = 0.6180339887498949  # shifts the random numbers of one draw to those of the next, evenly spread
 ITEM = "doc_id long, source string, size long, rest double, copies int"
 
 
@@ -57,15 +60,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     )
 
 
-def _round_pairs(items: pd.DataFrame) -> pd.DataFrame:
-    """Round one leaf: all but at most one ``rest`` end as 0, their copies counted.
-
-    In a leaf that is all of its source the last document is closed as well.
-    """
-    items = items.sort_values(["doc_id", "size", "u"], kind="stable").reset_index(drop=True)
-    rest, size, luck = items["rest"].to_list(), items["size"].to_list(), items["u"].to_list()
-    whole = items["copies"].to_list()
-    copies = list(whole)
+def _round_pairs(rest: list, size: list, copies: list, luck: list) -> int | None:
+    """Settle all ``rest`` but one as a whole copy or none; returns the place of the open one, if any."""
     open_ = None
     for i in range(len(rest)):
         if open_ is None:
@@ -87,33 +83,34 @@ def _round_pairs(items: pd.DataFrame) -> pd.DataFrame:
             rest[k] = 0.0
         left = [k for k in (open_, i) if k not in finished]
         open_ = left[0] if left else None
-    if open_ is not None and items["alone"].iloc[0]:
-        _close(open_, rest, size, whole, copies)
-    items["rest"], items["copies"] = rest, copies
-    return items[["doc_id", "source", "size", "rest", "copies"]]
+    return open_
 
 
-def _close(last: int, rest: list, size: list, whole: list, copies: list) -> None:
-    """Round the last document to the nearer side, then let smaller ones make up for its words.
+def _round_leaf(items: pd.DataFrame) -> pd.DataFrame:
+    """Round one leaf: all but at most one ``rest`` end as 0, their copies counted.
 
-    Largest first, a document gains or gives up its extra copy if that brings the sum nearer to
-    the target. In a source of few documents one long text would otherwise miss it visibly.
+    Long documents come first, so that the short ones after them settle their rests. If a long one
+    is left over all the same, the leaf is drawn anew, and the draw with the fewest open words counts.
     """
-    up = int(rest[last] >= 0.5)
-    over = (up - rest[last]) * size[last]
-    copies[last] += up
-    rest[last] = 0.0
-    for k in sorted(range(len(size)), key=lambda k: (-size[k], k)):
-        extra = copies[k] > whole[k]
-        if k != last and extra == (over > 0) and size[k] < 2 * abs(over):
-            copies[k] += -1 if extra else 1
-            over += -size[k] if extra else size[k]
+    items = items.sort_values(["size", "doc_id", "u"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
+    size, least, best = items["size"].to_list(), math.inf, None
+    for draw in range(DRAWS):
+        rest, copies = items["rest"].to_list(), items["copies"].to_list()
+        luck = ((items["u"] + draw * TURN) % 1).to_list()
+        open_ = _round_pairs(rest, size, copies, luck)
+        missed = 0.0 if open_ is None else min(rest[open_], 1 - rest[open_]) * size[open_]
+        if missed < least:
+            least, best = missed, (rest, copies)
+        if least <= NEAR * sum(size):
+            break
+    items["rest"], items["copies"] = best
+    return items[["doc_id", "source", "size", "rest", "copies"]]
 
 
 def _round_leaves(items: DataFrame, leaves: Column, level: int) -> DataFrame:
     leaf = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.greatest(F.lit(1), leaves).cast("long"))
-    keyed = items.withColumn("leaf", leaf).withColumn("alone", F.lit(level == 0) & (leaves <= 1)).withColumn("u", uniform(F.col("doc_id"), F.lit(level), F.lit("luck")))
-    return keyed.groupBy("source", "leaf").applyInPandas(_round_pairs, ITEM)
+    keyed = items.withColumn("leaf", leaf).withColumn("u", uniform(F.col("doc_id"), F.lit(level), F.lit("luck")))
+    return keyed.groupBy("source", "leaf").applyInPandas(_round_leaf, ITEM)
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:

@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -183,7 +184,10 @@ def test_texts_that_share_a_number_are_judged_apart(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id < 0"), "").count() == 0
 
 
-def test_mix_meets_the_targets(spark):
+@pytest.mark.parametrize("leaf", [mixing.LEAF, 16])
+def test_mix_meets_the_targets(spark, monkeypatch, leaf):
+    """With small leaves, what they leave open goes through further levels of the tree."""
+    monkeypatch.setattr(mixing, "LEAF", leaf)
     rng = random.Random(6)
     docs = documents(spark, ["w " * rng.randint(1, 60) for _ in range(900)])
     first, again = (mixing.mix(d).toPandas() for d in (docs, docs.repartition(7)))
@@ -194,6 +198,15 @@ def test_mix_meets_the_targets(spark):
     assert (by_source.target <= 2 * by_source.source_size + 1e-6).all() and first.copies.max() <= 2
 
 
+def test_a_long_text_does_not_keep_a_small_source_from_its_target():
+    items = pd.DataFrame({"doc_id": range(40), "source": "a", "size": [3000] + [100] * 39, "rest": 0.37, "copies": 1})
+    for seed in range(20):
+        rounded = mixing._round_leaf(items.assign(u=np.random.default_rng(seed).random(40)))
+        assert (rounded.rest > 0).sum() <= 1 and set(rounded.copies) <= {1, 2}
+        taken = (rounded["size"] * (rounded.copies - 1 + (rounded.rest >= 0.5))).sum()
+        assert taken == pytest.approx(0.37 * items["size"].sum(), abs=60)
+
+
 def test_shards_are_even_even_with_one_hot_text(spark):
     rng = random.Random(7)
     docs = documents(spark, ["hot " * 20 if i % 3 == 0 else "".join(rng.choices("abc ", k=rng.randint(0, 160))) for i in range(6000)])
