@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pvsweep.operators import INPUT_KEY
 from pvsweep.operators import config as cfg
-from pvsweep.operators import distribution, downtime, history, holdout, irradiance, legacy_quality, masks, performance, quality, repair, ridge, timeaxis, trace, zones
+from pvsweep.operators import distribution, downtime, history, holdout, irradiance, legacy_quality, masks, performance, quality, repair, restatements, ridge, timeaxis, trace, zones
 from pvsweep.operators.interpolate import interpolate_to_grid as _interpolate
 from pvsweep.operators.weather import resample_mean as _resample_mean
 from pvsweep.plans.fleet import Fleet, weather_daytime
@@ -420,6 +420,19 @@ def energy_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.energy_against_history(table.read(), f.sites)
 
 
+def energy_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add what the newly arrived days changed to the history of daily energies, and return the history.
+
+    The history lasts from call to call.
+    """
+    f = Fleet(spark, data_dir)
+    table = restatements.history_table(spark, table_path(spark, "energy_history", data_dir))
+    power = restatements.usable_power(f.snapped, f.limits, cfg.plant_logs_power(f.tables.array_inputs))
+    days = f.readings.groupBy(restatements.arrival_day().alias("day")).count().collect()  # one row per day
+    restatements.add_arrivals(table, restatements.energy_history(power, f.sites), {r["day"]: r["count"] for r in days})
+    return restatements.with_previous(table.read().drop("age"))
+
+
 def trace_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     return trace.trace_readings(f.readings, f.sites, f.limits, f.daytime)
