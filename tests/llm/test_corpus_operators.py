@@ -200,7 +200,7 @@ def test_mix_meets_the_targets(spark, monkeypatch, leaf):
 
 @pytest.mark.parametrize("longest, miss", [(400, 50), (3000, 1500)])
 def test_a_small_source_misses_its_target_by_half_a_document_at_most(longest, miss):
-    """Half the shortest document as long as the others can settle the longest one, else half of that."""
+    """The short documents can settle one of 400 words, so half a short one is left; they can't settle one of 3000."""
     items = pd.DataFrame({"doc_id": range(40), "source": "a", "size": [longest] + [100] * 39, "rest": 0.37, "copies": 1})
     for seed in range(20):
         rounded = mixing._round_leaf(items.assign(u=np.random.default_rng(seed).random(40)))
