@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -100,3 +102,12 @@ def test_imputation_fills_only_what_it_can(spark):
     assert np.allclose(out.loc[both, "p_filled"], src.loc[both, "p"])
     filled = ~both & out["i_filled"].notna() & out["v_filled"].notna()
     assert np.allclose(out.loc[filled, "p_filled"], out.loc[filled, "i_filled"] * out.loc[filled, "v_filled"])
+
+
+def test_models_meet_the_readings_without_a_shuffle(spark, capsys):
+    columns = "site_id long, inverter string, mppt string, ts timestamp_ntz, i double, v double, p double, g double, t_mod double"
+    rows = [(1, "A", "x", datetime(2024, 6, 1, 12, n), 1.0 + n, None if n == 3 else 600.0 + n, 1.0, 500.0 + n * n, 20.0) for n in range(8)]
+    filled = ridge.impute_voltage(spark.createDataFrame(rows, columns))
+    filled.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert filled.where("imputed").count() == 1
