@@ -19,12 +19,14 @@ HIGHEST_IRRADIANCE = 1200.0  # W/m²; readings above it say nothing about the ex
 LARGEST_SPREAD_PCT = 3.0  # a day's median difference between sensors that is still normal
 
 
-def energy_rows(cleaned: DataFrame, aligned: DataFrame, array_inputs: DataFrame, sites: DataFrame) -> DataFrame:
-    """Cleaned readings with their energy, and delivered and expected energy where both are known (kWh)."""
+def energy_rows(cleaned: DataFrame, aligned: DataFrame | None, array_inputs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Cleaned readings with their energy, and delivered and expected energy where both are known (kWh).
+
+    The irradiance ``g`` comes from ``aligned``, or is a column of ``cleaned`` if that is None.
+    """
     capacity = array_inputs.select("site_id", F.col("ag_level_2").alias("inverter"), F.col("ag_level_1").alias("mppt"), "installed_capacity")
     d = (
-        cleaned.select(*KEY_TS, "p")
-        .join(aligned.select(*KEY_TS, "g"), KEY_TS, "left")
+        (cleaned.select(*KEY_TS, "p", "g") if aligned is None else cleaned.select(*KEY_TS, "p").join(aligned.select(*KEY_TS, "g"), KEY_TS, "left"))
         .join(capacity, INPUT_KEY, "left")
         .join(sites.select("site_id", (F.col("inv_step_min") / 60).alias("hours")), "site_id", "left")
     )

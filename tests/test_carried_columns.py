@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.operators import masks, ridge
+from pvsweep.operators import masks, performance, ridge
 from pvsweep.plans import jobs
 from pvsweep.plans.fleet import Fleet
 
@@ -47,3 +47,11 @@ def test_before_after_pairs_raw_with_cleaned_values(spark, sf_small):
     weather = f.weather_masked.select(*KEY, F.col("g").alias("masked")).join(f.weather.select(*KEY, "g"), KEY)
     paired = both.where("curve = 'G'").join(weather, KEY)
     assert both.where("curve = 'G'").count() == weather.count() == paired.where("raw <=> g and (clean is null or clean = masked)").count()
+
+
+def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
+    rows = spark.createDataFrame([(1, "A", "x", noon(), 8000.0, 1000.0), (1, "A", "x", noon(1), 8000.0, None)], f"{ROW}, p double, g double")
+    inputs = spark.createDataFrame([(1, "A", "x", 10.0)], "site_id long, ag_level_2 string, ag_level_1 string, installed_capacity double")
+    sites = spark.createDataFrame([(1, 60)], "site_id long, inv_step_min int")
+    energy = performance.energy_rows(rows, None, inputs, sites).orderBy("ts").collect()
+    assert [(r.energy, r.delivered, r.expected) for r in energy] == [(8.0, 8.0, 10.0), (8.0, None, None)]
