@@ -11,6 +11,7 @@ from pvsweep.functions.rounding import percent, round_half_even
 from pvsweep.functions.strftime import strip_blanks
 from pvsweep.operators import INPUT_KEY, first_by
 from pvsweep.operators.config import array_config
+from pvsweep.sources.storage import stage
 from pvsweep.sources.weather_sheets import FIRST_DATA_ROW, parse_cell
 
 KEY_TS = INPUT_KEY + ["ts"]
@@ -62,7 +63,7 @@ def daily_performance(energy: DataFrame, plants: DataFrame) -> DataFrame:
 
 def input_underperformance(energy: DataFrame) -> DataFrame:
     """Performance ratio of every input, relative to the median input of its plant."""
-    ratios = energy.groupBy(*INPUT_KEY).agg(performance_ratio().alias("performance_ratio"))
+    ratios = stage(energy.groupBy(*INPUT_KEY).agg(performance_ratio().alias("performance_ratio")), "performance_ratios")
     medians = ratios.groupBy("site_id").agg(F.median("performance_ratio").alias("plant_median"))
     relative = F.when(F.col("plant_median") != 0, F.col("performance_ratio") / F.col("plant_median"))
     return ratios.join(medians, "site_id").select(*INPUT_KEY, "performance_ratio", "plant_median", relative.alias("relative"))
