@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.operators import masks, performance, ridge
+from pvsweep.operators import masks, performance, ridge, zones
 from pvsweep.plans import jobs
 from pvsweep.plans.fleet import Fleet
 
@@ -19,6 +19,10 @@ def noon(minute=0):
     return datetime(2024, 5, 1, 12) + timedelta(minutes=minute)
 
 
+def exchanges(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
 def test_raw_values_and_irradiance_stay_with_both_fill_methods(spark):
     whole = [(1, "A", "x", noon(k), 1.0 + k, 10.0, 10.0, 500.0 + k, 20.0, float(k)) for k in range(6)]
     gappy = [(2, "A", "x", noon(k), None if k == 2 else 1.0 + k, 10.0, 10.0, 500.0 + k, 20.0, float(k)) for k in range(6)]
@@ -55,3 +59,8 @@ def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
     sites = spark.createDataFrame([(1, 60)], "site_id long, inv_step_min int")
     energy = performance.energy_rows(rows, None, inputs, sites).orderBy("ts").collect()
     assert [(r.energy, r.delivered, r.expected) for r in energy] == [(8.0, 8.0, 10.0), (8.0, None, None)]
+
+
+def test_clock_shift_does_not_gather_a_plant_in_one_task(spark, sf_small):
+    f = Fleet(spark, sf_small)
+    assert exchanges(zones.shift_by_max_offset(f.tables.inverter_readings, f.zones)) == []
