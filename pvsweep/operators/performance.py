@@ -11,6 +11,7 @@ from pvsweep.functions.rounding import percent, round_half_even
 from pvsweep.functions.strftime import strip_blanks
 from pvsweep.operators import INPUT_KEY, first_by
 from pvsweep.operators.config import array_config
+from pvsweep.operators.grid import spread
 from pvsweep.sources.storage import stage
 from pvsweep.sources.weather_sheets import FIRST_DATA_ROW, parse_cell
 
@@ -69,11 +70,15 @@ def input_underperformance(energy: DataFrame) -> DataFrame:
     return ratios.join(medians, "site_id").select(*INPUT_KEY, "performance_ratio", "plant_median", relative.alias("relative"))
 
 
-def first_ac_rows(ac_log: DataFrame, sites: DataFrame) -> DataFrame:
-    """The first-filed AC row per inverter and grid step, with its status in lower case without blanks."""
+def first_ac_rows(ac_log: DataFrame, sites: DataFrame, by_step: bool = False) -> DataFrame:
+    """The first-filed AC row per inverter and grid step, with its status in lower case without blanks.
+
+    ``by_step`` deals the rows by plant and step, for reports that join them with a plant's steps.
+    """
     rows = ac_log.join(sites.select("site_id", "inv_step_min"), "site_id").withColumns(
         {"ts": timecol.snap(F.col("ts"), F.col("inv_step_min")), "status": F.lower(strip_blanks(F.col("status")))}
     )
+    rows = spread(rows, ["site_id", "ts"]) if by_step else rows
     return first_by(rows, [*INVERTER_KEY, "ts"], "row_seq", ["status", "ac_power"]).select(*INVERTER_KEY, "ts", "status", "ac_power")
 
 

@@ -64,3 +64,10 @@ def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
 def test_clock_shift_does_not_gather_a_plant_in_one_task(spark, sf_small):
     f = Fleet(spark, sf_small)
     assert exchanges(zones.shift_by_max_offset(f.tables.inverter_readings, f.zones)) == []
+
+
+def test_ac_rows_meet_the_steps_of_their_plant_where_they_lie(spark):
+    log = spark.createDataFrame([(1, "A", 0, noon(), "fault", 1.0)], "site_id long, inverter string, row_seq long, ts timestamp_ntz, status string, ac_power double")
+    sites = spark.createDataFrame([(1, 1)], "site_id long, inv_step_min int")
+    rows = performance.first_ac_rows(log, sites, by_step=True)
+    assert sum("site_id" in line and "ts" in line for line in exchanges(rows)) == 1
