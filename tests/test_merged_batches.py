@@ -36,6 +36,14 @@ def test_the_smallest_number_wins_whatever_the_order(spark, tmp_path):
     assert len(table.replaced()) == 4 and table.read().count() == 3
 
 
+def test_days_that_the_table_did_not_have_are_written_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "ts"])
+    table.merge(batch(spark, [(1, "2024-03-01", 5, 1.0)]), ["a"])
+    table.merge(batch(spark, [(2, "2024-03-01", 6, 2.0), (3, "2024-03-03", 7, 3.0)]), ["b"])
+    assert [f.name for f in tmp_path.glob("merge-*/merged/key_day=*")] == ["key_day=2024-03-01"]
+    assert content(table) == [(1, 1, 5, 1.0), (2, 1, 6, 2.0), (3, 3, 7, 3.0)] and table.applied() == {"a", "b"}
+
+
 def test_a_merge_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "ts"])
     table.merge(batch(spark, [(1, "2024-03-01", 5, 1.0)]), ["a"])
