@@ -53,6 +53,14 @@ def test_before_after_pairs_raw_with_cleaned_values(spark, sf_small):
     assert both.where("curve = 'G'").count() == weather.count() == paired.where("raw <=> g and (clean is null or clean = masked)").count()
 
 
+def test_days_are_stored_without_nights(spark, sf_small):
+    f = Fleet(spark, sf_small)
+    stored = spark.read.parquet(*f.day_rows.inputFiles())
+    days = f.marked.where("daytime").drop("daytime")
+    assert stored.count() == days.count() < f.marked.count()
+    assert stored.exceptAll(days).isEmpty()
+
+
 def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
     rows = spark.createDataFrame([(1, "A", "x", noon(), 8000.0, 1000.0), (1, "A", "x", noon(1), 8000.0, None)], f"{ROW}, p double, g double")
     inputs = spark.createDataFrame([(1, "A", "x", 10.0)], "site_id long, ag_level_2 string, ag_level_1 string, installed_capacity double")
