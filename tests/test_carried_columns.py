@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.operators import masks, performance, ridge, zones
+from pvsweep.operators import masks, performance, ridge, scan, zones
 from pvsweep.plans import jobs
 from pvsweep.plans.fleet import Fleet
 
@@ -61,6 +61,14 @@ def test_days_are_stored_without_nights(spark, sf_small):
     assert stored.exceptAll(days).isEmpty()
 
 
+def test_gaps_are_filled_without_a_backward_scan(spark):
+    rows = spark.createDataFrame([(1, noon(1440 * k), v) for k, v in enumerate([None, None, 3.0, None, 5.0, None])], "site_id long, ts timestamp_ntz, g double")
+    for once in (False, True):
+        filled = scan.fill_gaps(rows, ["site_id"], "ts", ["g"], once=once)
+        assert "DESC" not in filled._jdf.queryExecution().executedPlan().toString()
+        assert [r.g for r in filled.orderBy("ts").collect()] == [3.0, 3.0, 3.0, 3.0, 5.0, 5.0]
+
+
 def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
     rows = spark.createDataFrame([(1, "A", "x", noon(), 8000.0, 1000.0), (1, "A", "x", noon(1), 8000.0, None)], f"{ROW}, p double, g double")
     inputs = spark.createDataFrame([(1, "A", "x", 10.0)], "site_id long, ag_level_2 string, ag_level_1 string, installed_capacity double")
