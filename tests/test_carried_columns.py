@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.operators import masks, performance, ridge, scan, zones
+from pvsweep.operators import irradiance, masks, performance, ridge, scan, zones
 from pvsweep.plans import jobs
 from pvsweep.plans.fleet import Fleet
 
@@ -61,6 +61,16 @@ def test_days_are_stored_without_nights(spark, sf_small):
     assert stored.exceptAll(days).isEmpty()
 
 
+def test_readings_outside_the_daytime_hours_are_left_out_first(spark):
+    sites = spark.createDataFrame([(1, 15), (2, 15)], "site_id long, inv_step_min int")
+    light = [(1, noon()), (1, noon(60)), (2, datetime(2024, 5, 1)), (2, datetime(2024, 5, 1, 0, 15))]
+    hours = irradiance.day_hours(spark.createDataFrame(light, "site_id long, ts timestamp_ntz"), sites)
+    near = [(1, noon(-8)), (1, noon(1440)), (1, noon(68)), (2, datetime(2024, 4, 30, 23, 53))]
+    far = [(1, noon(-16)), (1, noon(600)), (2, noon())]
+    rows = spark.createDataFrame(near + far, "site_id long, ts timestamp_ntz")
+    assert sorted(tuple(r) for r in irradiance.within_hours(rows, hours).collect()) == sorted(near)
+
+
 def test_gaps_are_filled_without_a_backward_scan(spark):
     rows = spark.createDataFrame([(1, noon(1440 * k), v) for k, v in enumerate([None, None, 3.0, None, 5.0, None])], "site_id long, ts timestamp_ntz, g double")
     for once in (False, True):
