@@ -21,25 +21,25 @@ def hide_readings(aligned: DataFrame, every: int = HIDE_EVERY) -> DataFrame:
 
     ``true_i`` and ``true_v`` keep the blanked values and are null in all other rows.
     """
-    observed = place_in_series(aligned.where("v is not null").select(*KEY_TS), INPUT_KEY, "ts")
-    hidden = observed.where(F.col("place") % every == every - 1).select(*KEY_TS, F.lit(True).alias("hidden"))
-    d = aligned.join(hidden, KEY_TS, "left")
+    observed = place_in_series(aligned.where("v is not null"), INPUT_KEY, "ts")
+    observed = observed.withColumn("hidden", F.col("place") % every == every - 1).drop("place")
+    d = observed.unionByName(aligned.where("v is null").withColumn("hidden", F.lit(False)))
     values = {f"true_{c}": F.when(F.col("hidden"), F.col(c)) for c in ("i", "v")}
-    return d.withColumns(values).withColumns({c: F.when(F.col("hidden").isNull(), F.col(c)) for c in ("i", "v", "p")}).drop("hidden")
+    return d.withColumns(values).withColumns({c: F.when(~F.col("hidden"), F.col(c)) for c in ("i", "v", "p")}).drop("hidden")
 
 
 def imputation_errors(rows: DataFrame) -> DataFrame:
     """Mean absolute and root mean square error per input, curve and method.
 
     ``rows`` comes from :func:`hide_readings`. Hidden cells that a method leaves empty count in
-    ``n_hidden`` alone; the errors are null if it filled none.
+    ``n_hidden`` alone; the errors are null if it filled none. The hidden values stay with their rows
+    through both methods, so that they are never joined again.
     """
-    ridge = impute_current(rows.drop("true_i", "true_v")).select(*KEY_TS, F.lit("ridge").alias("method"), F.col("i_filled").alias("i"), F.col("v_filled").alias("v"))
-    gaps = rows.select(*KEY_TS, "i", "v")
-    fill = fill_gaps(gaps, INPUT_KEY, "ts", ["i", "v"]).select(*KEY_TS, F.lit("fill").alias("method"), "i", "v")
-    truth = rows.where("true_i is not null or true_v is not null").select(*KEY_TS, "true_i", "true_v")
+    truth = ["true_i", "true_v"]
+    ridge = impute_current(rows, truth).select(*INPUT_KEY, F.lit("ridge").alias("method"), F.col("i_filled").alias("i"), F.col("v_filled").alias("v"), *truth)
+    fill = fill_gaps(rows.select(*KEY_TS, "i", "v", *truth), INPUT_KEY, "ts", ["i", "v"]).select(*INPUT_KEY, F.lit("fill").alias("method"), "i", "v", *truth)
     cells = F.array(*[F.struct(F.lit(c.upper()).alias("curve"), F.col(f"true_{c}").alias("truth"), F.col(c).alias("filled")) for c in ("i", "v")])
-    both = truth.join(ridge.unionByName(fill), KEY_TS).select(*INPUT_KEY, "method", F.inline(cells)).where("truth is not null")
+    both = ridge.unionByName(fill).select(*INPUT_KEY, "method", F.inline(cells)).where("truth is not null")
     error = F.col("filled") - F.col("truth")
     return both.groupBy(*INPUT_KEY, "curve", "method").agg(
         F.count("truth").alias("n_hidden"), F.count("filled").alias("n_filled"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")

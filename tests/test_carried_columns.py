@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pvsweep.operators import irradiance, masks, performance, ridge, scan, zones
+from pvsweep.operators import holdout, irradiance, masks, performance, ridge, scan, zones
 from pvsweep.plans import jobs
 from pvsweep.plans.fleet import Fleet
 
@@ -79,6 +79,13 @@ def test_gaps_are_filled_without_a_backward_scan(spark):
         assert [r.g for r in filled.orderBy("ts").collect()] == [3.0, 3.0, 3.0, 3.0, 5.0, 5.0]
 
 
+def test_hidden_readings_stay_with_their_rows(spark):
+    rows = [(1, "A", "x", noon(k), 1.0 + k, 10.0 + k, 10.0, 500.0 + k, 20.0) for k in range(10)]
+    hidden = holdout.hide_readings(spark.createDataFrame(rows, f"{ROW}, i double, v double, p double, g double, t_mod double"))
+    assert [r.ts for r in hidden.where("true_v is not null").orderBy("ts").collect()] == [noon(4), noon(9)]
+    assert not [line for line in exchanges(hidden) + exchanges(holdout.imputation_errors(hidden)) if " ts#" in line]
+
+
 def test_energy_uses_the_irradiance_of_cleaned_readings(spark):
     rows = spark.createDataFrame([(1, "A", "x", noon(), 8000.0, 1000.0), (1, "A", "x", noon(1), 8000.0, None)], f"{ROW}, p double, g double")
     inputs = spark.createDataFrame([(1, "A", "x", 10.0)], "site_id long, ag_level_2 string, ag_level_1 string, installed_capacity double")
